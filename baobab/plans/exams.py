@@ -666,3 +666,76 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     pos = _class_positions(_exams(spark, data_dir), seed)
     return pos.select("student_id", F.pmod(F.col("n_before"), F.lit(k)).cast("int").alias("fold"))
 
+
+
+# Polynomial coefficients of Royston's (1995) approximation for the Shapiro-Wilk test:
+# the two extreme weights (in u = 1/sqrt(n)) and the mean and log-sd of ln(1 - W) for n >= 12.
+SW_LAST = (0.221157, -0.147981, -2.071190, 4.434685, -2.706056)
+SW_SECOND_LAST = (0.042981, -0.293762, -1.752461, 5.682633, -3.582633)
+SW_MU = (0.0038915, -0.083751, -0.31082, -1.5861)
+SW_SIGMA = (0.0030302, -0.082676, -0.4803)
+
+
+def shapiro_wilk(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """Shapiro-Wilk W and p per group with Royston's weights and normalising transform (groups of 12 or more).
+
+    Sorted positions come from value counts and prefix sums; the normal scores,
+    weights and the weighted sum are column expressions, so no group is ever
+    gathered into one task.
+    """
+    x = df.where(F.col(value).isNotNull())
+    prefix = value_counts_with_prefix(x, value, by=by)
+    n_g = x.groupBy(*by).agg(F.count(F.lit(1)).cast("double").alias("n"), F.var_pop(value).alias("vp"))
+    pos = prefix.select(*by, value, F.explode(F.sequence(F.col("n_before") + 1, F.col("n_before") + F.col("n"))).alias("i"))
+    pos = pos.join(n_g, by)
+    m = norm_ppf_expr((F.col("i") - 0.375) / (F.col("n") + 0.25))
+    scored = pos.withColumn("m", m)
+    mm = scored.groupBy(*by).agg(
+        F.sum(F.col("m") ** 2).alias("mm"),
+        F.max(F.when(F.col("i") == F.col("n"), F.col("m"))).alias("m_n"),
+        F.max(F.when(F.col("i") == F.col("n") - 1, F.col("m"))).alias("m_n1"),
+    )
+    u = 1 / F.sqrt(F.col("n"))
+
+    def poly(coef, c0):
+        acc = c0
+        for p, k in enumerate(coef, start=1):
+            acc = acc + F.lit(k) * F.pow(u, p)
+        return acc
+
+    w = mm.join(n_g, by).select(
+        *by,
+        "n",
+        "vp",
+        "mm",
+        "m_n",
+        "m_n1",
+    )
+    a_n = poly(SW_LAST, F.col("m_n") / F.sqrt("mm"))
+    a_n1 = poly(SW_SECOND_LAST, F.col("m_n1") / F.sqrt("mm"))
+    phi = (F.col("mm") - 2 * F.col("m_n") ** 2 - 2 * F.col("m_n1") ** 2) / (1 - 2 * a_n**2 - 2 * a_n1**2)
+    w = w.select("*", a_n.alias("a_n"), a_n1.alias("a_n1"), phi.alias("phi"))
+    weights = scored.join(w.select(*by, "a_n", "a_n1", "phi"), by)
+    i, n = F.col("i"), F.col("n")
+    a = (
+        F.when(i == n, F.col("a_n"))
+        .when(i == n - 1, F.col("a_n1"))
+        .when(i == 1, -F.col("a_n"))
+        .when(i == 2, -F.col("a_n1"))
+        .otherwise(F.col("m") / F.sqrt("phi"))
+    )
+    num = weights.groupBy(*by).agg(F.sum(a * F.col(value)).alias("ax"))
+    out = num.join(w.select(*by, "n", "vp"), by)
+    stat = F.least(F.lit(1.0), F.col("ax") ** 2 / (F.col("n") * F.col("vp")))
+    ln_n = F.log("n")
+    mu = F.lit(SW_MU[0]) * ln_n**3 + F.lit(SW_MU[1]) * ln_n**2 + F.lit(SW_MU[2]) * ln_n + F.lit(SW_MU[3])
+    sigma = F.exp(F.lit(SW_SIGMA[0]) * ln_n**2 + F.lit(SW_SIGMA[1]) * ln_n + F.lit(SW_SIGMA[2]))
+    z = (F.log(1 - stat) - mu) / sigma
+    p = D.norm_two_sided_col(z) / 2
+    p = F.when(z > 0, p).otherwise(1 - p)
+    return out.select(*by, F.col("n").cast("bigint").alias("n"), stat.alias("w"), F.when(F.col("n") >= 12, p).alias("p_value"))
+
+
+def normality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk normality test of exam marks in each tutoring group (the t-test's assumption)."""
+    return shapiro_wilk(_exams(spark, data_dir), "exam_mark", ["tutoring"])

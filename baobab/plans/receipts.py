@@ -683,3 +683,15 @@ def receipts_export(spark: SparkSession, data_dir: str) -> DataFrame:
     back = read_exported(spark, csv_dir, "csv", clean.schema)
     return back.select("txn_id", "exported_at", "amount")
 
+
+
+def regional_price_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, whether unit prices differ between reference regions (Kruskal-Wallis, Holm-adjusted)."""
+    from baobab.operators.inference import adjust_pvalues, kruskal_wallis
+
+    ref = broadcast_if_small(region_reference(spark, data_dir).select("region").dropDuplicates())
+    rows = clean_table(spark, data_dir).where(F.col("unit_price").isNotNull()).join(ref, "region", "left_semi")
+    kw = kruskal_wallis(rows, "unit_price", "region", by=["product"]).where(F.col("df") >= 1)
+    tests = kw.select("product", F.col("N").cast("bigint").alias("n"), "h", "df", "p_value")
+    adj = adjust_pvalues(tests, "p_value", ["product"])
+    return adj.select("product", "n", "h", "df", "p_value", "p_holm", (F.col("p_holm") < 0.05).alias("differs"))
