@@ -58,7 +58,7 @@ def _latest_published(spark: SparkSession, base: str) -> str | None:
     try:
         markers = (
             spark.read.format("binaryFile")
-            .option("pathGlobFilter", "_SUCCESS")
+            .option("pathGlobFilter", "*.parquet")
             .load(f"{base}/*/journal")
             .select("path", "modificationTime")
             .orderBy(F.col("modificationTime").desc())
