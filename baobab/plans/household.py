@@ -598,3 +598,134 @@ def income_spending_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fit = fit_ols(s, F.log("income_fcfa"), ["hh_size"], ["area", "head_education"])
     return coefficient_table(spark, fit)
+
+
+# --------------------------------------------------------------------------- model-based imputation
+
+
+def _knn_features(s: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Standardised log spending, size and age; a missing size or age sits at the mean (0)."""
+    from baobab.operators.clustering import standardize
+
+    exprs = {"z_log_spending": F.log("spending_fcfa"), "z_size": F.col("hh_size").cast("double"), "z_age": F.col("head_age")}
+    z, feats = standardize(s.where(F.col("spending_fcfa") > 0), exprs, ["household_id", "income_fcfa"])
+    return z.select("household_id", "income_fcfa", *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in feats]), feats
+
+
+def knn_income_fill(s: DataFrame, k: int = 10) -> DataFrame:
+    """household_id, income_knn: missing incomes as exp(mean log income of the k most similar households)."""
+    from baobab.operators.impute import knn_mean
+
+    z, feats = _knn_features(s)
+    donors = z.where(F.col("income_fcfa") > 0).select(*feats, F.log("income_fcfa").alias("log_income"))
+    recipients = z.where(F.col("income_fcfa").isNull()).select("household_id", *feats)
+    filled = knn_mean(recipients, donors, "household_id", feats, "log_income", k=k)
+    return filled.select("household_id", F.exp("knn_mean").alias("income_knn"))
+
+
+def impute_knn(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Missing incomes filled with the mean log income of the 10 most similar households (exact neighbours)."""
+    s = _survey(spark, data_dir)
+    filled = knn_income_fill(s, k)
+    out = s.select("household_id", "income_fcfa").join(filled, "household_id", "left")
+    return out.select(
+        "household_id",
+        F.coalesce("income_fcfa", "income_knn").alias("income_filled"),
+        F.col("income_fcfa").isNull().alias("was_missing"),
+    )
+
+
+def impute_iterative(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
+    """Chained regressions (log income, size, age on each other and log spending), up to 10 rounds."""
+    from baobab.operators.impute import chained_regression_fill
+
+    s = _survey(spark, data_dir).where(F.col("spending_fcfa") > 0)
+    base = s.select(
+        "household_id",
+        F.log("spending_fcfa").alias("log_spending"),
+        F.when(F.col("income_fcfa") > 0, F.log("income_fcfa")).alias("log_income"),
+        F.col("hh_size").cast("double").alias("hh_size"),
+        "head_age",
+    )
+    filled, rounds = chained_regression_fill(base, "household_id", ["log_income", "hh_size", "head_age"], ["log_spending"], max_rounds)
+    flags = s.select(
+        "household_id",
+        F.col("income_fcfa").isNull().alias("was_missing_income"),
+        F.col("hh_size").isNull().alias("was_missing_size"),
+        F.col("head_age").isNull().alias("was_missing_age"),
+    )
+    return filled.join(flags, "household_id").select(
+        "household_id",
+        F.exp("log_income").alias("income_filled"),
+        F.col("hh_size").alias("hh_size_filled"),
+        F.col("head_age").alias("head_age_filled"),
+        "was_missing_income",
+        "was_missing_size",
+        "was_missing_age",
+        F.lit(rounds).alias("n_rounds"),
+    )
+
+
+def _hash_unit(key: Column, seed: int) -> Column:
+    digest = F.md5(F.concat_ws(":", key.cast("string"), F.lit(str(seed))))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("double") / float(16**15)
+
+
+def impute_compare(spark: SparkSession, data_dir: str, hide_share: float = 0.1, seed: int = 0) -> DataFrame:
+    """Hide a seeded share of known incomes, impute them by each method, and score each method on them."""
+    s = _survey(spark, data_dir)
+    hidden = F.col("income_fcfa").isNotNull() & (_hash_unit(F.col("household_id"), seed) < hide_share)
+    masked = s.withColumn("_true", F.col("income_fcfa")).withColumn("_hidden", hidden)
+    masked = masked.withColumn("income_fcfa", F.when(F.col("_hidden"), None).otherwise(F.col("income_fcfa")))
+    st = _scalars(masked, mean=F.avg("income_fcfa"), med=F.median("income_fcfa"))
+    group = group_median_fill(masked, "income_fcfa", ["region", "area"]).select("household_id", F.col("income_fcfa_filled").alias("group_median"))
+    knn = knn_income_fill(masked).withColumnRenamed("income_knn", "knn")
+    truth = masked.where("_hidden").select("household_id", "_true")
+    scored = truth.join(group, "household_id", "left").join(knn, "household_id", "left").select(
+        "_true",
+        F.lit(st["mean"]).alias("global_mean"),
+        F.lit(st["med"]).alias("global_median"),
+        "group_median",
+        "knn",
+    )
+    long = scored.unpivot(["_true"], ["global_mean", "global_median", "group_median", "knn"], "method", "imputed")
+    err = F.col("imputed") - F.col("_true")
+    return long.groupBy("method").agg(
+        F.count("imputed").cast("bigint").alias("n_hidden"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg("imputed").alias("mean_imputed"),
+        F.stddev_samp("imputed").alias("std_imputed"),
+        F.avg("_true").alias("mean_true"),
+    )
+
+
+def impute_multiple(spark: SparkSession, data_dir: str, m: int = 5, seed: int = 0) -> DataFrame:
+    """m stochastic regression imputations of log income, the mean income pooled by Rubin's rules.
+
+    Each replicate fills a missing log income with the regression prediction
+    (log spending, area, education) plus normal noise of the residual spread,
+    drawn from a seeded hash of (household, replicate).
+    """
+    from baobab.functions.distributions import norm_ppf_expr
+
+    s = _survey(spark, data_dir).where(F.col("spending_fcfa") > 0).withColumn("log_spending", F.log("spending_fcfa"))
+    obs = s.where(F.col("income_fcfa") > 0)
+    fit = fit_ols(obs, F.log("income_fcfa"), ["log_spending"], ["area", "head_education"])
+    resid_sd = float((1 - fit.r2) ** 0.5) * obs.agg(F.stddev_samp(F.log("income_fcfa"))).first()[0] * (
+        (fit.n - 1) / max(fit.df_resid, 1)
+    ) ** 0.5
+    reps = s.select("household_id", "income_fcfa", fit.predict().alias("_pred"), F.explode(F.sequence(F.lit(1), F.lit(m))).alias("replicate"))
+    u = _hash_unit(F.concat_ws(":", "household_id", "replicate"), seed)
+    draw = F.exp(F.col("_pred") + F.lit(resid_sd) * norm_ppf_expr(F.least(F.greatest(u, F.lit(1e-12)), F.lit(1 - 1e-12))))
+    filled = reps.withColumn("y", F.coalesce(F.col("income_fcfa"), draw))
+    per = filled.groupBy("replicate").agg(F.avg("y").alias("q"), (F.var_samp("y") / F.count("y")).alias("u"))
+    pooled = per.agg(
+        F.count(F.lit(1)).alias("m"), F.avg("q").alias("estimate"), F.avg("u").alias("within"), F.var_samp("q").alias("between")
+    )
+    total = F.col("within") + (1 + 1 / F.col("m")) * F.col("between")
+    dof = (F.col("m") - 1) * F.pow(1 + F.col("within") / ((1 + 1 / F.col("m")) * F.col("between")), 2)
+    return pooled.select(
+        F.col("m").cast("int").alias("m"), "estimate", "within", "between", total.alias("total"),
+        F.sqrt(total).alias("se"), dof.alias("df"),
+    )

@@ -54,3 +54,35 @@ def test_power_transform_maximises_likelihood(spark, data_root):
     assert llf(lam) >= max(llf(lam - 1e-3), llf(lam + 1e-3))
     y = out["y"].dropna()
     assert abs(y.mean()) < 1e-9 and abs(y.std(ddof=0) - 1) < 1e-9
+
+
+def test_knn_fill_matches_brute_force(spark, data_root):
+    """Exact 10-nearest mean of log income on the standardised features, compared with a full scan."""
+    import numpy as np
+
+    data_dir = f"{data_root}/sf0.01"
+    s = jobs.household_survey(spark, data_dir)
+    z, feats = jobs._knn_features(s)
+    pdf = z.toPandas()
+    donors = pdf[pdf.income_fcfa > 0]
+    recips = pdf[pdf.income_fcfa.isna()]
+    dx = donors[feats].to_numpy()
+    dy = np.log(donors.income_fcfa.to_numpy())
+    got = jobs.knn_income_fill(s).toPandas().set_index("household_id")["income_knn"]
+    assert len(got) == len(recips)
+    for _, r in recips.head(200).iterrows():
+        d = np.sqrt(((dx - r[feats].to_numpy(dtype=float)) ** 2).sum(axis=1))
+        order = np.lexsort((dx[:, 2], dx[:, 1], dx[:, 0], d))
+        expected = np.exp(dy[order[:10]].mean())
+        assert abs(got[r.household_id] - expected) <= 1e-6 * expected
+
+
+def test_iterative_fill_keeps_observed_values(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    out = jobs.impute_iterative(spark, data_dir).toPandas()
+    raw = jobs.household_survey(spark, data_dir).toPandas().set_index("household_id")
+    both = out.set_index("household_id").join(raw)
+    seen = both[~both.was_missing_income]
+    assert ((seen.income_filled - seen.income_fcfa).abs() <= 1e-6 * seen.income_fcfa).all()
+    assert out.income_filled.notna().all() and out.hh_size_filled.notna().all()
+    assert 1 <= out.n_rounds.iloc[0] <= 10
