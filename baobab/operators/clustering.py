@@ -237,3 +237,71 @@ def cut_tree(merges: np.ndarray, m: int, k: int) -> np.ndarray:
     order = {}
     return np.array([order.setdefault(r, len(order)) for r in roots])
 
+
+
+def dbscan_2d(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples: int) -> DataFrame:
+    """DBSCAN on two columns: id, cluster (-1 for noise) and is_core.
+
+    Rows are first reduced to distinct points with weights, so the neighbour
+    search grows with the number of distinct positions, not with rows.  Points
+    sit in square cells of side eps / sqrt(2): two points of one cell are
+    always neighbours, and neighbours are at most two cells apart, so each
+    point is compared only with the points of the 5 x 5 cells around it.
+    Core cells are joined into clusters through their core-to-core links; the
+    cell graph (bounded by the value range divided by eps) is resolved locally.
+    A border point takes the cluster of its nearest core neighbour.
+    """
+    side = eps / 2**0.5
+    pts = df.groupBy(F.col(x).alias("px"), F.col(y).alias("py")).agg(F.count(F.lit(1)).alias("w"))
+    pts = pts.select("*", F.floor(F.col("px") / side).cast("long").alias("cx"), F.floor(F.col("py") / side).cast("long").alias("cy"))
+    offsets = F.array(*[F.array(F.lit(i), F.lit(j)) for i in range(-2, 3) for j in range(-2, 3)])
+    probe = pts.select("px", "py", "cx", "cy", F.explode(offsets).alias("o")).select(
+        "px", "py", F.col("cx").alias("ocx"), F.col("cy").alias("ocy"),
+        (F.col("cx") + F.col("o")[0]).alias("ncx"), (F.col("cy") + F.col("o")[1]).alias("ncy"),
+    )
+    other = pts.select(F.col("px").alias("qx"), F.col("py").alias("qy"), F.col("w").alias("qw"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy"))
+    dist = F.sqrt((F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2)
+    pairs = probe.join(other, ["ncx", "ncy"]).where(dist <= eps).select("px", "py", "ocx", "ocy", "qx", "qy", "qw", "ncx", "ncy", dist.alias("d"))
+    pairs = pairs.persist()
+    counts = pairs.groupBy("px", "py").agg(F.sum("qw").alias("n_nb"))
+    core = counts.where(F.col("n_nb") >= min_samples).select("px", "py", F.lit(True).alias("core"))
+    core_q = core.select(F.col("px").alias("qx"), F.col("py").alias("qy"), F.lit(True).alias("q_core"))
+    cp = pairs.join(core, ["px", "py"], "left").join(core_q, ["qx", "qy"], "left")
+    cell_edges = (
+        cp.where(F.col("core") & F.col("q_core") & ((F.col("ocx") != F.col("ncx")) | (F.col("ocy") != F.col("ncy"))))
+        .select("ocx", "ocy", "ncx", "ncy")
+        .distinct()
+        .collect()
+    )
+    core_cells = [(r["cx"], r["cy"]) for r in pts.join(core, ["px", "py"]).select("cx", "cy").distinct().collect()]
+    parent = {c: c for c in core_cells}
+
+    def find(c):
+        while parent[c] != c:
+            parent[c] = parent[parent[c]]
+            c = parent[c]
+        return c
+
+    for e in cell_edges:
+        a, b = find((e["ocx"], e["ocy"])), find((e["ncx"], e["ncy"]))
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    roots = sorted({find(c) for c in core_cells})
+    label_of_root = {r: i for i, r in enumerate(roots)}
+    spark = df.sparkSession
+    cell_labels = spark.createDataFrame(
+        [(c[0], c[1], label_of_root[find(c)]) for c in core_cells] or [(0, 0, -1)][:0],
+        "cx long, cy long, cluster int",
+    )
+    core_labels = pts.join(core, ["px", "py"]).join(F.broadcast(cell_labels), ["cx", "cy"]).select("px", "py", "cluster")
+    nearest = (
+        cp.where(~F.coalesce(F.col("core"), F.lit(False)) & F.col("q_core"))
+        .join(F.broadcast(cell_labels).withColumnRenamed("cx", "ncx").withColumnRenamed("cy", "ncy"), ["ncx", "ncy"])
+        .groupBy("px", "py")
+        .agg(F.min_by("cluster", F.struct("d", "cluster")).alias("cluster"))
+    )
+    labels = core_labels.withColumn("is_core", F.lit(True)).unionByName(nearest.withColumn("is_core", F.lit(False)))
+    out = df.select(id_col, F.col(x).alias("px"), F.col(y).alias("py")).join(labels, ["px", "py"], "left")
+    result = out.select(id_col, F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"), F.coalesce("is_core", F.lit(False)).alias("is_core"))
+    pairs.unpersist()
+    return result

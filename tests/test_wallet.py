@@ -70,3 +70,35 @@ def test_kmeans_recovers_planted_segments(spark, sf001):
     seg = jobs.wallet_segmentation(spark, sf001).toPandas()
     assert seg["ari"].iloc[0] > 0.8
     assert seg["n"].sum() == 2300
+
+
+def test_dbscan_matches_brute_force(spark, sf001):
+    """Core points, noise and the clusters of core points agree with a direct all-pairs DBSCAN."""
+    pdf, z = _features(spark, sf001)
+    pts = z[:, 2:4]
+    eps, min_samples = 0.3, 10
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
+    nb = d <= eps
+    core = nb.sum(axis=1) >= min_samples
+    label = -np.ones(len(pts), dtype=int)
+    current = 0
+    for i in np.where(core)[0]:
+        if label[i] != -1:
+            continue
+        stack = [i]
+        label[i] = current
+        while stack:
+            j = stack.pop()
+            for q in np.where(nb[j] & core)[0]:
+                if label[q] == -1:
+                    label[q] = current
+                    stack.append(q)
+        current += 1
+    border = ~core & (nb & core[None, :]).any(axis=1)
+    got = jobs.dbscan(spark, sf001, eps, min_samples).toPandas().set_index("account_id").loc[pdf.account_id]
+    assert (got.is_core.to_numpy() == core).all()
+    assert ((got.cluster.to_numpy() == -1) == (~core & ~border)).all()
+    pairs = {}
+    for g, e in zip(got.cluster.to_numpy()[core], label[core]):
+        assert pairs.setdefault(g, e) == e
+    assert len(set(pairs.values())) == len(pairs)
