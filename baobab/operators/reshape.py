@@ -36,3 +36,45 @@ def complete_counts(
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], var_name: str = "variable", value_name: str = "value") -> DataFrame:
     """Wide to long, keeping missing cells."""
     return df.unpivot(list(ids), list(values), var_name, value_name)
+
+
+def pivot_with_margins(
+    df: DataFrame, row: str, col: str, value: str, agg: str = "sum", margins_name: str = "All"
+) -> DataFrame:
+    """Pivot table with row totals, column totals and the grand total computed from the raw rows.
+
+    One ``cube`` aggregate computes every cell and margin; the margin rows and
+    the margin column are labelled ``margins_name``.  Empty cells are null.
+    """
+    fn = {"sum": F.sum, "mean": F.avg, "count": F.count, "min": F.min, "max": F.max}[agg]
+    cube = df.cube(row, col).agg(fn(value).alias("_v"), F.grouping(row).alias("_gr"), F.grouping(col).alias("_gc"))
+    labelled = cube.select(
+        F.when(F.col("_gr") == 1, F.lit(margins_name)).otherwise(F.col(row).cast("string")).alias(row),
+        F.when(F.col("_gc") == 1, F.lit(margins_name)).otherwise(F.col(col).cast("string")).alias(col),
+        "_v",
+    )
+    wide = labelled.groupBy(row).pivot(col).agg(F.first("_v"))
+    levels = [c for c in wide.columns if c not in (row, margins_name)]
+    return wide.select(row, *[F.col(_q(c)) for c in sorted(levels)], F.col(_q(margins_name)))
+
+
+class DuplicateCellError(ValueError):
+    """A long-to-wide reshape found two values for one cell."""
+
+
+def pivot_strict(df: DataFrame, index: str, columns: str, values: str) -> DataFrame:
+    """Long to wide without aggregating; two rows for one (index, column) cell is an error."""
+    dup = df.groupBy(index, columns).count().where(F.col("count") > 1).limit(1).collect()
+    if dup:
+        raise DuplicateCellError(f"duplicate cell ({dup[0][index]!r}, {dup[0][columns]!r})")
+    return df.groupBy(index).pivot(columns).agg(F.first(values))
+
+
+def transpose_small(df: DataFrame, index: str, name: str = "column") -> DataFrame:
+    """Swap rows and columns of a small summary table (one output column per ``index`` value)."""
+    others = [c for c in df.columns if c != index]
+    long = df.select(
+        F.col(index).cast("string").alias("_idx"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias(name), F.col(_q(c)).cast("double").alias("_v")) for c in others])),
+    )
+    return long.groupBy(name).pivot("_idx").agg(F.first("_v"))

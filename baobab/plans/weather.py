@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from baobab.functions.structs import flatten_columns
 from baobab.sources.tables import read_table, weather_daily
 
 VALUE_COLUMNS = ("temp_c", "humidity_pct", "precip_mm", "wind_ms")
@@ -131,19 +131,6 @@ def weather_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flatten_columns(schema: T.StructType, prefix: str = "", sep: str = "_") -> list[Column]:
-    """One column per leaf of nested structs, named by the path joined with ``sep``; arrays kept whole."""
-    cols = []
-    for field in schema.fields:
-        path = f"{prefix}.`{field.name}`" if prefix else f"`{field.name}`"
-        name = path.replace("`", "").replace(".", sep)
-        if isinstance(field.dataType, T.StructType):
-            cols.extend(flatten_columns(field.dataType, path, sep))
-        else:
-            cols.append(F.col(path).alias(name))
-    return cols
-
-
 def station_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station register with nested records flattened to one column per leaf field."""
     st = read_table(spark, data_dir, "weather_stations")
