@@ -15,14 +15,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
 
 
 def _bucket_bounds(values: DataFrame, col: str, n_buckets: int) -> list:
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = values.agg(F.percentile_approx(col, probs, 10000).alias("b")).first()
-    bounds = row["b"] if row and row["b"] is not None else []
+    """Roughly equal-count bucket boundaries: approximate quantiles for numbers, a sample otherwise."""
+    numeric = isinstance(values.schema[col].dataType, T.NumericType)
+    if numeric:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        row = values.agg(F.percentile_approx(col, probs, 10000).alias("b")).first()
+        bounds = row["b"] if row and row["b"] is not None else []
+    else:
+        sample = sorted(r[0] for r in values.select(col).orderBy(F.rand(7)).limit(64 * n_buckets).collect() if r[0] is not None)
+        step = max(1, len(sample) // n_buckets)
+        bounds = sample[step::step]
     return sorted(set(b for b in bounds if b is not None))
 
 

@@ -127,3 +127,37 @@ def test_flatten_nested_json(spark):
     assert out.columns == ["j_id", "j_station_nom", "j_station_coord_lat", "j_station_coord_lon", "j_mesures_temp"]
     got = out.collect()
     assert tuple(got[0]) == (1, "A", 14.7, -17.4, 27.5) and tuple(got[1]) == (2, None, None, None, None)
+
+
+def test_validate_rules_null_policies(spark):
+    from baobab.operators.quality import Rule, schema_summary, validate_rules
+
+    df = spark.createDataFrame([(1, 5.0, "a"), (1, 60.0, "b"), (2, None, None), (3, 10.0, "zz")], "id int, q double, r string")
+    ref = spark.createDataFrame([("a",), ("b",)], "r string")
+    rules = [
+        Rule("id_unique", "unique", "id"),
+        Rule("q_range", "range", "q", 1, 50),
+        Rule("q_range_strict", "range", "q", 1, 50, nulls_fail=True),
+        Rule("r_known", "in_reference", "r", reference=ref, reference_column="r"),
+        Rule("r_known_strict", "in_reference", "r", reference=ref, reference_column="r", nulls_fail=True),
+        Rule("r_short", "regex", "r", pattern="^[a-z]$"),
+    ]
+    got = {r["rule"]: r["n_failing"] for r in validate_rules(df, rules).collect()}
+    assert got == {"id_unique": 2, "q_range": 1, "q_range_strict": 2, "r_known": 1, "r_known_strict": 2, "r_short": 1}
+    s = {r["column_name"]: r["non_null"] for r in schema_summary(df).collect()}
+    assert s == {"id": 4, "q": 3, "r": 3}
+
+
+def test_group_helpers(spark):
+    from baobab.operators.groups import arg_max, filter_groups, group_transform, row_aggregate, slice_by_position
+
+    df = spark.createDataFrame([("a", "s1", 10.0), ("a", "s2", 30.0), ("b", "s3", 5.0), ("b", "s4", 5.0)], "g string, k string, v double")
+    shares = {r["k"]: r["v_share"] for r in group_transform(df, ["g"], "v").collect()}
+    assert shares == {"s1": 0.25, "s2": 0.75, "s3": 0.5, "s4": 0.5}
+    assert {r["k"] for r in filter_groups(df, ["g"], F.sum("v") > 20).collect()} == {"s1", "s2"}
+    best = {r["g"]: r["k"] for r in arg_max(df, ["g"], "v", "k").collect()}
+    assert best == {"a": "s2", "b": "s3"}
+    assert [r["k"] for r in slice_by_position(df, "k", 1, 4, 2).orderBy("k").collect()] == ["s2", "s4"]
+    rows = spark.createDataFrame([(1.0, None, 3.0)], "a double, b double, c double")
+    r = rows.select(row_aggregate(["a", "b", "c"]).alias("s"), row_aggregate(["a", "b", "c"], "mean").alias("m")).first()
+    assert r["s"] == 4.0 and r["m"] == 2.0
