@@ -1,8 +1,7 @@
 """Student results: confidence intervals, hypothesis tests, regressions and scoring metrics.
 
-The questions are those of the course's inference chapter: does tutoring
-raise exam marks, does sex matter, do programmes differ, and how well do simple
-rules and models predict passing.  Every statistic is computed from aggregates
+The questions: does tutoring raise exam marks, does sex matter, do programmes
+differ, and how well do simple rules and models predict passing.  Every statistic is computed from aggregates
 over the whole table; only the final tail probabilities run as scalar helpers on
 the aggregated rows.
 """
@@ -327,14 +326,14 @@ def correlation_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of exam on coursework per programme and overall, flagging sign reversals."""
     ex = _exams(spark, data_dir)
-    x, y = "exam_mark", "coursework_mark"
+    x, y = "coursework_mark", "exam_mark"
     aggs = [
         F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg(y).alias("mean_x"),
-        F.avg(x).alias("mean_y"),
-        F.regr_slope(x, y).alias("slope"),
-        F.regr_intercept(x, y).alias("intercept"),
-        F.corr(y, x).alias("r"),
+        F.avg(x).alias("mean_x"),
+        F.avg(y).alias("mean_y"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.corr(x, y).alias("r"),
     ]
     groups = ex.groupBy("programme").agg(*aggs)
     overall = ex.agg(*aggs).select(F.lit(None).cast("string").alias("programme"), "*")

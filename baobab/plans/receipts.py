@@ -3,8 +3,8 @@
 Every report reads the published clean receipts table.  The clean table is
 computed once per input (keyed by a fingerprint of the raw files), validated,
 and written as Parquet under the shared working folder; later jobs read the
-stored copy instead of re-running the cleaning, as the project's chapters hand
-the clean file over from one to the next.
+stored copy instead of re-running the cleaning, so every report downstream of
+the clean layer starts from the same published table.
 """
 
 from __future__ import annotations
