@@ -96,9 +96,15 @@ def clean_sales_flagged(raw: DataFrame, reference: DataFrame, rules: SalesCleani
         "exported_at",
         "source_file",
     )
-    medians = parsed.groupBy("product").agg(F.median("quantity").alias("_product_median"))
+    # The medians come from the same deduplicated rows.  A null-safe join keeps
+    # both sides' plans identical, so Spark reuses one exchange for the
+    # deduplication instead of shuffling the raw table twice; rows without a
+    # product get no median.
+    medians = parsed.groupBy(F.col("product").alias("_m_product")).agg(F.median("quantity").alias("_product_median"))
     filled = (
-        parsed.join(medians, "product", "left")
+        parsed.join(medians, parsed["product"].eqNullSafe(medians["_m_product"]), "left")
+        .withColumn("_product_median", F.when(F.col("product").isNotNull(), F.col("_product_median")))
+        .drop("_m_product")
         .withColumn("quantity_imputed", F.col("quantity").isNull())
         .withColumn("quantity", F.coalesce("quantity", "_product_median"))
         .withColumn("amount", F.col("unit_price") * F.col("quantity"))
