@@ -100,6 +100,18 @@ def revalidate(clean: DataFrame, reference: DataFrame) -> DataFrame:
     return id_row.unionByName(other).withColumn("passed", F.col("n_failing") == 0)
 
 
+def _rules_digest() -> str:
+    """Digest of the cleaning code, so a changed rule never reuses a table built by the old one."""
+    import hashlib
+    import inspect
+
+    from baobab.functions import text
+    from baobab.operators import cleaning
+
+    src = inspect.getsource(cleaning) + inspect.getsource(text)
+    return hashlib.sha1(src.encode()).hexdigest()[:10]
+
+
 def publish_clean_receipts(
     spark: SparkSession,
     data_dir: str,
@@ -117,7 +129,8 @@ def publish_clean_receipts(
     """
     raw_path = table_path(data_dir, "shop_receipts")
     ref_path = table_path(data_dir, "region_ref")
-    base = out_dir or f"{work_dir(spark)}/clean_receipts/{input_fingerprint(spark, raw_path, ref_path)}"
+    key = f"{input_fingerprint(spark, raw_path, ref_path)}-{_rules_digest()}"
+    base = out_dir or f"{work_dir(spark)}/clean_receipts/{key}"
     if not overwrite:
         found = _latest_published(spark, base)
         if found:
