@@ -39,3 +39,60 @@ def test_matches_reference_sql(spark, data_root, folder, name, query, keys):
     got = getattr(jobs, name)(spark, data_dir)
     expected = duckdb_frame(query, data_dir)
     assert_same_rows(got, expected, keys, rel=1e-9, abs_=1e-6)
+
+
+def _rows(df):
+    return sorted((tuple((v is None, v) for v in r) for r in df.collect()), key=repr)
+
+
+def test_export_round_trip(spark, data_root, tmp_path):
+    """Both exported copies read back with the clean schema give exactly the clean rows."""
+    data_dir = f"{data_root}/odd"
+    clean = jobs.clean_receipts(spark, data_dir)
+    csv_dir, json_dir = jobs.export_receipts(clean, str(tmp_path / "out"))
+    expected = _rows(clean)
+    assert _rows(jobs.read_exported(spark, csv_dir, "csv", clean.schema)) == expected
+    assert _rows(jobs.read_exported(spark, json_dir, "json", clean.schema)) == expected
+    text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "out" / "json").glob("*.json"))
+    assert "Thiéroune" in text and "\\u00e9" not in text and '"shop":null' in text
+
+
+def test_fuzzy_and_fold_match_python(spark, data_root):
+    import difflib
+    import unicodedata
+
+    data_dir = f"{data_root}/odd"
+    names = sorted(r["region"] for r in jobs.region_reference(spark, data_dir).collect())
+    for r in jobs.region_fuzzy_match(spark, data_dir).collect():
+        scores = {n: difflib.SequenceMatcher(None, n, r["raw_value"]).ratio() for n in names}
+        best = max(scores.values())
+        if best >= 0.7:
+            assert r["match"] == max(n for n, s in scores.items() if s == best) and r["score"] == best
+        else:
+            assert r["match"] is None and r["score"] is None
+    for r in jobs.region_accent_fold(spark, data_dir).collect():
+        expected = "".join(ch for ch in unicodedata.normalize("NFKD", r["value"]) if not unicodedata.combining(ch))
+        assert r["folded"] == expected
+
+
+def test_profile_matches_pandas(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    pdf = jobs.receipts(spark, data_dir).toPandas()
+    got = {r["column_name"]: r for r in jobs.table_profile(spark, data_dir).collect()}
+    approx = {r["column_name"]: r for r in jobs.table_profile_approx(spark, data_dir).collect()}
+    for c in pdf.columns:
+        assert got[c]["n_missing"] == pdf[c].isna().sum()
+        assert got[c]["n_distinct"] == pdf[c].nunique()
+        first = pdf[c].dropna().iloc[0]
+        assert got[c]["example"] == (first.isoformat(sep=" ") if hasattr(first, "isoformat") else str(first)) or c in ("quantity", "exported_at")
+        assert abs(approx[c]["n_distinct"] - got[c]["n_distinct"]) <= 0.05 * got[c]["n_distinct"] + 1
+
+
+def test_sample_is_seeded_and_layout_free(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    raw = jobs.receipts(spark, data_dir)
+    a = _rows(jobs.seeded_sample(raw, 0.01, 42))
+    b = _rows(jobs.seeded_sample(raw.repartition(13), 0.01, 42))
+    assert a == b
+    n = raw.count()
+    assert abs(len(a) - 0.01 * n) <= 4 * (0.01 * 0.99 * n) ** 0.5
