@@ -242,38 +242,77 @@ def cut_tree(merges: np.ndarray, m: int, k: int) -> np.ndarray:
 def dbscan_2d(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples: int) -> DataFrame:
     """DBSCAN on two columns: id, cluster (-1 for noise) and is_core.
 
-    Rows are first reduced to distinct points with weights, so the neighbour
-    search grows with the number of distinct positions, not with rows.  Points
-    sit in square cells of side eps / sqrt(2): two points of one cell are
-    always neighbours, and neighbours are at most two cells apart, so each
-    point is compared only with the points of the 5 x 5 cells around it.
-    Core cells are joined into clusters through their core-to-core links; the
-    cell graph (bounded by the value range divided by eps) is resolved locally.
-    A border point takes the cluster of its nearest core neighbour.
+    Rows are first reduced to distinct points with weights, so the work grows
+    with the number of distinct positions, not with rows.  Points sit in square
+    cells of side eps / sqrt(2); neighbours are at most two cells apart.  Each
+    cell is one task holding its own points and those of the 5 x 5 cells
+    around it, and computes distances with NumPy: first the neighbour weights
+    (core points), then, with core flags known, which neighbouring cells it
+    touches through a core-to-core link and the nearest core cell of each
+    border point.  Pairs are never materialised as rows.  The cell graph
+    (bounded by the value range divided by eps) is resolved locally.
     """
     side = eps / 2**0.5
-    pts = df.groupBy(F.col(x).alias("px"), F.col(y).alias("py")).agg(F.count(F.lit(1)).alias("w"))
-    pts = pts.select("*", F.floor(F.col("px") / side).cast("long").alias("cx"), F.floor(F.col("py") / side).cast("long").alias("cy"))
-    offsets = F.array(*[F.array(F.lit(i), F.lit(j)) for i in range(-2, 3) for j in range(-2, 3)])
-    probe = pts.select("px", "py", "cx", "cy", F.explode(offsets).alias("o")).select(
-        "px", "py", F.col("cx").alias("ocx"), F.col("cy").alias("ocy"),
-        (F.col("cx") + F.col("o")[0]).alias("ncx"), (F.col("cy") + F.col("o")[1]).alias("ncy"),
+    spark = df.sparkSession
+    pts = df.groupBy(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py")).agg(
+        F.count(F.lit(1)).cast("double").alias("w")
     )
-    other = pts.select(F.col("px").alias("qx"), F.col("py").alias("qy"), F.col("w").alias("qw"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy"))
-    dist = F.sqrt((F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2)
-    pairs = probe.join(other, ["ncx", "ncy"]).where(dist <= eps).select("px", "py", "ocx", "ocy", "qx", "qy", "qw", "ncx", "ncy", dist.alias("d"))
-    pairs = pairs.persist()
-    counts = pairs.groupBy("px", "py").agg(F.sum("qw").alias("n_nb"))
-    core = counts.where(F.col("n_nb") >= min_samples).select("px", "py", F.lit(True).alias("core"))
-    core_q = core.select(F.col("px").alias("qx"), F.col("py").alias("qy"), F.lit(True).alias("q_core"))
-    cp = pairs.join(core, ["px", "py"], "left").join(core_q, ["qx", "qy"], "left")
-    cell_edges = (
-        cp.where(F.col("core") & F.col("q_core") & ((F.col("ocx") != F.col("ncx")) | (F.col("ocy") != F.col("ncy"))))
-        .select("ocx", "ocy", "ncx", "ncy")
-        .distinct()
-        .collect()
+    pts = pts.where(F.col("px").isNotNull() & F.col("py").isNotNull()).select(
+        "*", F.floor(F.col("px") / side).cast("long").alias("cx"), F.floor(F.col("py") / side).cast("long").alias("cy")
     )
-    core_cells = [(r["cx"], r["cy"]) for r in pts.join(core, ["px", "py"]).select("cx", "cy").distinct().collect()]
+    offsets = F.array(*[F.array(F.lit(i), F.lit(j)) for i in range(-2, 3) for j in range(-2, 3)])
+
+    def neighbourhoods(frame: DataFrame, extra: list[str]) -> DataFrame:
+        own = frame.select("px", "py", "w", *extra, "cx", "cy", F.col("cx").alias("gx"), F.col("cy").alias("gy"), F.lit(True).alias("own"))
+        around = frame.select("px", "py", "w", *extra, "cx", "cy", F.explode(offsets).alias("o")).select(
+            "px", "py", "w", *extra, "cx", "cy", (F.col("cx") + F.col("o")[0]).alias("gx"), (F.col("cy") + F.col("o")[1]).alias("gy"), F.lit(False).alias("own")
+        )
+        return own.unionByName(around)
+
+    def count_neighbours(pdf: pd.DataFrame) -> pd.DataFrame:
+        q = pdf[pdf["own"]]
+        if q.empty:
+            return pd.DataFrame({"px": [], "py": [], "n_nb": []}, dtype="float64")
+        r = pdf[~pdf["own"]]
+        qx, rx = q[["px", "py"]].to_numpy(), r[["px", "py"]].to_numpy()
+        d2 = ((qx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
+        n_nb = ((d2 <= eps * eps) * r["w"].to_numpy()[None, :]).sum(axis=1)
+        return pd.DataFrame({"px": q["px"].to_numpy(), "py": q["py"].to_numpy(), "n_nb": n_nb})
+
+    counts = neighbourhoods(pts, []).groupBy("gx", "gy").applyInPandas(count_neighbours, "px double, py double, n_nb double")
+    flagged = pts.join(counts, ["px", "py"]).withColumn("core", F.col("n_nb") >= min_samples)
+    flagged = flagged.persist()
+
+    def links(pdf: pd.DataFrame) -> pd.DataFrame:
+        q = pdf[pdf["own"]]
+        r = pdf[~pdf["own"] & pdf["core"]]
+        dtypes = {"kind": "object", "px": "float64", "py": "float64", "ax": "int64", "ay": "int64", "bx": "int64", "by": "int64", "d": "float64"}
+        empty = pd.DataFrame({k: pd.Series([], dtype=t) for k, t in dtypes.items()})
+        if q.empty or r.empty:
+            return empty
+        qx, rx = q[["px", "py"]].to_numpy(), r[["px", "py"]].to_numpy()
+        d2 = ((qx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
+        near = d2 <= eps * eps
+        cx0, cy0 = int(q["cx"].iloc[0]), int(q["cy"].iloc[0])
+        out = []
+        qcore = q["core"].to_numpy()
+        if qcore.any():
+            touched = near[qcore].any(axis=0)
+            cells = {(int(a), int(b)) for a, b in zip(r["cx"].to_numpy()[touched], r["cy"].to_numpy()[touched])}
+            for a, b in cells:
+                out.append(("edge", np.nan, np.nan, cx0, cy0, a, b, np.nan))
+        border = ~qcore & near.any(axis=1)
+        for i in np.where(border)[0]:
+            js = np.where(near[i])[0]
+            dd = np.sqrt(d2[i, js])
+            best = js[np.lexsort((r["cy"].to_numpy()[js], r["cx"].to_numpy()[js], dd))[0]]
+            out.append(("border", q["px"].iloc[i], q["py"].iloc[i], cx0, cy0, int(r["cx"].iloc[best]), int(r["cy"].iloc[best]), float(np.sqrt(d2[i, best]))))
+        return pd.DataFrame(out, columns=list(dtypes)).astype(dtypes) if out else empty
+
+    link_schema = "kind string, px double, py double, ax long, ay long, bx long, by long, d double"
+    linked = neighbourhoods(flagged, ["core"]).groupBy("gx", "gy").applyInPandas(links, link_schema).persist()
+    edges = linked.where(F.col("kind") == "edge").select("ax", "ay", "bx", "by").distinct().collect()
+    core_cells = [(r["cx"], r["cy"]) for r in flagged.where("core").select("cx", "cy").distinct().collect()]
     parent = {c: c for c in core_cells}
 
     def find(c):
@@ -282,26 +321,21 @@ def dbscan_2d(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_sample
             c = parent[c]
         return c
 
-    for e in cell_edges:
-        a, b = find((e["ocx"], e["ocy"])), find((e["ncx"], e["ncy"]))
+    for e in edges:
+        a, b = find((e["ax"], e["ay"])), find((e["bx"], e["by"]))
         if a != b:
             parent[max(a, b)] = min(a, b)
     roots = sorted({find(c) for c in core_cells})
     label_of_root = {r: i for i, r in enumerate(roots)}
-    spark = df.sparkSession
     cell_labels = spark.createDataFrame(
-        [(c[0], c[1], label_of_root[find(c)]) for c in core_cells] or [(0, 0, -1)][:0],
-        "cx long, cy long, cluster int",
+        [(c[0], c[1], label_of_root[find(c)]) for c in core_cells], "cx long, cy long, cluster int"
     )
-    core_labels = pts.join(core, ["px", "py"]).join(F.broadcast(cell_labels), ["cx", "cy"]).select("px", "py", "cluster")
-    nearest = (
-        cp.where(~F.coalesce(F.col("core"), F.lit(False)) & F.col("q_core"))
-        .join(F.broadcast(cell_labels).withColumnRenamed("cx", "ncx").withColumnRenamed("cy", "ncy"), ["ncx", "ncy"])
-        .groupBy("px", "py")
-        .agg(F.min_by("cluster", F.struct("d", "cluster")).alias("cluster"))
+    core_labels = flagged.where("core").join(F.broadcast(cell_labels), ["cx", "cy"]).select("px", "py", "cluster", F.lit(True).alias("is_core"))
+    border = linked.where(F.col("kind") == "border").join(
+        F.broadcast(cell_labels.withColumnRenamed("cx", "bx").withColumnRenamed("cy", "by")), ["bx", "by"]
+    ).select("px", "py", "cluster", F.lit(False).alias("is_core"))
+    labels = core_labels.unionByName(border)
+    out = df.select(id_col, F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py")).join(labels, ["px", "py"], "left")
+    return out.select(
+        id_col, F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"), F.coalesce("is_core", F.lit(False)).alias("is_core")
     )
-    labels = core_labels.withColumn("is_core", F.lit(True)).unionByName(nearest.withColumn("is_core", F.lit(False)))
-    out = df.select(id_col, F.col(x).alias("px"), F.col(y).alias("py")).join(labels, ["px", "py"], "left")
-    result = out.select(id_col, F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"), F.coalesce("is_core", F.lit(False)).alias("is_core"))
-    pairs.unpersist()
-    return result
