@@ -284,38 +284,38 @@ def sample_receipts(spark: SparkSession, data_dir: str, fraction: float = 0.01,
 def profile(df: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """One row per column: type, missing count and share, distinct count, first non-null value.
 
-    Counts come from one aggregate over the table.  "First" is in table order:
-    the file path and the row's index inside its file, read from the Parquet
-    metadata.  With ``approximate`` the distinct counts are HyperLogLog
-    estimates, which merge map-side and need no shuffle of the values.
+    Three single-pass aggregates: null counts, distinct counts, and first
+    values.  "First" is in table order: the file path and the row's index
+    inside its file, read from the Parquet metadata.  With ``approximate`` the
+    distinct counts are HyperLogLog estimates, which merge map-side and need no
+    shuffle of the values.  Only one number per column reaches the driver.
     """
+    spark = df.sparkSession
     cols = df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    ordered = df.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_pos"))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        col = F.col(f"`{c}`")
-        aggs.append(F.count_if(col.isNull()).alias(f"m{i}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(col, rsd).alias(f"d{i}"))
-        else:
-            aggs.append(F.count_distinct(col).alias(f"d{i}"))
-        if not approximate:
-            aggs.append(F.min_by(col.cast("string"), F.when(col.isNotNull(), F.col("_pos"))).alias(f"e{i}"))
-    wide = ordered.agg(*aggs)
+    q = {c: F.col(f"`{c}`") for c in cols}
+    nulls = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(q[c].isNull()).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    if approximate:
+        distinct = df.agg(*[F.approx_count_distinct(q[c], rsd).alias(f"d{i}") for i, c in enumerate(cols)]).first()
+    else:
+        distinct = df.agg(*[F.count_distinct(q[c]).alias(f"d{i}") for i, c in enumerate(cols)]).first()
     rows = []
+    examples = None
+    if not approximate:
+        pos = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        examples = df.agg(*[F.min_by(q[c].cast("string"), F.when(q[c].isNotNull(), pos)).alias(f"e{i}") for i, c in enumerate(cols)]).first()
+    n = nulls["_n"]
     for i, c in enumerate(cols):
-        fields = [
-            F.lit(c).alias("column_name"),
-            F.lit(types[c]).alias("data_type"),
-            F.col(f"m{i}").cast("bigint").alias("n_missing"),
-            F.bround(F.try_divide(F.col(f"m{i}") * 100.0, F.col("_n")), 2).alias("pct_missing"),
-            F.col(f"d{i}").cast("bigint").alias("n_distinct"),
-        ]
+        row = [c, types[c], int(nulls[f"m{i}"]), int(n), int(distinct[f"d{i}"])]
         if not approximate:
-            fields.append(F.col(f"e{i}").alias("example"))
-        rows.append(F.struct(*fields))
-    return wide.select(F.inline(F.array(*rows))).orderBy(F.col("pct_missing").desc(), "column_name")
+            row.append(examples[f"e{i}"])
+        rows.append(tuple(row))
+    schema = "column_name string, data_type string, n_missing bigint, _n bigint, n_distinct bigint"
+    out = spark.createDataFrame(rows, schema + ("" if approximate else ", example string"))
+    pct = F.bround(F.try_divide(F.col("n_missing") * 100.0, F.col("_n")), 2).alias("pct_missing")
+    keep = ["n_distinct"] + ([] if approximate else ["example"])
+    out = out.select("column_name", "data_type", "n_missing", pct, *keep)
+    return out.orderBy(F.col("pct_missing").desc(), "column_name")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

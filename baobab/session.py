@@ -21,6 +21,7 @@ def build_session(
     shuffle_partitions: int = 8,
     app_name: str = "baobab",
     checkpoint_dir: str | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
@@ -30,6 +31,9 @@ def build_session(
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if master.startswith("local"):
+        # In local mode every task runs inside the driver JVM, so its heap is the executors' memory.
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
         builder.master(master)
         .appName(app_name)
