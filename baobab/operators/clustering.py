@@ -10,6 +10,7 @@ weighted micro-clusters are handled locally.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,21 +76,24 @@ def fit_pca(z: DataFrame, features: Sequence[str]) -> PCAFit:
     return PCAFit(list(features), vals, vecs)
 
 
-def best_kmeans(z: DataFrame, features: Sequence[str], k: int, n_init: int = 10, seed: int = 0, max_iter: int = 100):
+def best_kmeans(
+    z: DataFrame, features: Sequence[str], k: int, n_init: int = 10, seed: int = 0, max_iter: int = 100, parallelism: int = 4
+):
     """MLlib k-means (k-means|| starts) run from ``n_init`` seeds; the fit with the lowest inertia wins.
 
-    Clusters are renumbered by the order of their centres, so labels do not
-    depend on which seed won.
+    The starts are fitted concurrently on the cached feature vectors (Spark
+    runs the jobs of several threads at once).  Clusters are renumbered by the
+    order of their centres, so labels do not depend on which seed won.
     """
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(z)
-    assembled = assembled.persist()
-    best = None
-    for s in range(n_init):
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(z).persist()
+
+    def fit(s: int):
         model = KMeans(k=k, seed=seed + s, featuresCol="_features", predictionCol="_raw", maxIter=max_iter, tol=1e-6).fit(assembled)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    model, cost = best
+        return model, model.summary.trainingCost
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_init))) as pool:
+        fits = list(pool.map(fit, range(n_init)))
+    model, cost = min(fits, key=lambda mc: mc[1])
     assembled.unpersist()
     centres = [tuple(c) for c in model.clusterCenters()]
     order = sorted(range(len(centres)), key=lambda i: centres[i])
@@ -98,6 +102,20 @@ def best_kmeans(z: DataFrame, features: Sequence[str], k: int, n_init: int = 10,
     return labelled, float(cost), [centres[i] for i in order], assembled
 
 
+def grid_micro_clusters(z: DataFrame, features: Sequence[str], max_clusters: int, width: float = 0.25) -> tuple[DataFrame, float]:
+    """Rows tagged with a micro-cluster: the cell of a regular grid, widened until at most ``max_clusters`` cells are used.
+
+    Each trial is one aggregate counting occupied cells; the final cells'
+    weighted centroids summarise the rows for a local hierarchical merge.
+    """
+    while True:
+        cell = F.concat_ws(":", *[F.floor(F.col(f) / F.lit(width)).cast("string") for f in features])
+        n = z.select(cell.alias("c")).distinct().count()
+        if n <= max_clusters:
+            return z.withColumn("micro_cluster", cell), width
+        width *= 1.5
+
+
 def silhouette_tiles(
     df: DataFrame, id_col: str, label_col: str, features: Sequence[str], block_rows: int = 2000
 ) -> DataFrame:
