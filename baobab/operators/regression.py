@@ -106,3 +106,40 @@ def coefficient_table(spark: SparkSession, fit: LinearFit, level: float = 0.95)
         "r2 double, adj_r2 double"
     )
     return spark.createDataFrame(rows, schema)
+
+
+def fit_logistic_l2(
+    df: DataFrame, label: Column, exprs: list[Column], C: float = 1.0, max_iter: int = 50, tol: float = 1e-10
+) -> np.ndarray:
+    """Newton solve of 0.5 |w|^2 + C * sum(log-loss) with an unpenalised intercept (last coefficient).
+
+    Each iteration is one aggregate (gradient and Hessian sums over the rows);
+    the small linear system is solved locally.  The objective is strictly
+    convex, so the minimiser is unique and Newton converges in a few steps.
+    """
+    xs = list(exprs) + [F.lit(1.0)]
+    p = len(xs)
+    w = np.zeros(p)
+    pen = np.ones(p)
+    pen[-1] = 0.0
+    for _ in range(max_iter):
+        eta = F.lit(0.0)
+        for e, b in zip(xs, w):
+            eta = eta + e * F.lit(float(b))
+        mu = 1.0 / (1.0 + F.exp(-eta))
+        r = mu - label
+        v = mu * (1.0 - mu)
+        aggs = [F.sum(r * xs[i]).alias(f"g{i}") for i in range(p)]
+        aggs += [F.sum(v * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(p) for j in range(i, p)]
+        row = df.agg(*aggs).first()
+        g = C * np.array([row[f"g{i}"] for i in range(p)]) + pen * w
+        h = np.diag(pen)
+        for i in range(p):
+            for j in range(i, p):
+                h[i, j] += C * row[f"h{i}_{j}"]
+                h[j, i] = h[i, j]
+        step = np.linalg.solve(h, g)
+        w = w - step
+        if np.max(np.abs(step)) < tol:
+            break
+    return w

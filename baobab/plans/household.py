@@ -408,30 +408,41 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def yeo_johnson(x: Column, lam: float) -> Column:
-    """Yeo-Johnson transform of a column for a fixed lambda."""
-    pos = (F.pow(x + 1, F.lit(lam)) - 1) / F.lit(lam) if abs(lam) > 1e-12 else F.log1p(x)
-    neg = -(F.pow(1 - x, F.lit(2 - lam)) - 1) / F.lit(2 - lam) if abs(lam - 2) > 1e-12 else -F.log1p(-x)
+def yeo_johnson(x: Column, lam: float | Column) -> Column:
+    """Yeo-Johnson transform of a column for a lambda given as a number or a column."""
+    lam_c = lam if isinstance(lam, Column) else F.lit(float(lam))
+    pos = F.when(F.abs(lam_c) > 1e-12, (F.pow(x + 1, lam_c) - 1) / lam_c).otherwise(F.log1p(x))
+    neg = F.when(F.abs(lam_c - 2) > 1e-12, -(F.pow(1 - x, 2 - lam_c) - 1) / (2 - lam_c)).otherwise(-F.log1p(-x))
     return F.when(x >= 0, pos).otherwise(neg)
 
 
 def fit_yeo_johnson(df: DataFrame, col: str) -> float:
-    """Maximum-likelihood lambda, found by successively finer grids (one aggregate per grid)."""
+    """Maximum-likelihood lambda, found by successively finer grids.
+
+    Each grid is one aggregate: the rows are paired with the grid's lambdas
+    (a fixed, small number) and the transformed variance is computed per
+    lambda with partial aggregation, so the scan grows with rows, not with
+    rows times grid passes held in one task.
+    """
     x = F.col(col)
-    data = df.where(x.isNotNull()).select(x.cast("double").alias("v"))
+    data = df.where(x.isNotNull()).select(x.cast("double").alias("v")).persist()
     log_term = data.agg(F.sum(F.signum("v") * F.log1p(F.abs("v"))).alias("s"), F.count("v").alias("n")).first()
     n, s_log = log_term["n"], log_term["s"]
     if not n:
+        data.unpersist()
         return float("nan")
     centre, half, points = 0.0, 3.0, 61
     best = 0.0
     for _ in range(6):
-        grid = list(np.linspace(centre - half, centre + half, points))
-        row = data.agg(*[F.var_pop(yeo_johnson(F.col("v"), float(lam))).alias(f"v{i}") for i, lam in enumerate(grid)]).first()
+        grid = [float(v) for v in np.linspace(centre - half, centre + half, points)]
+        lam = F.explode(F.array(*[F.lit(v) for v in grid])).alias("lam")
+        paired = data.select("v", lam)
+        per = paired.groupBy("lam").agg(F.var_pop(yeo_johnson(F.col("v"), F.col("lam"))).alias("var")).collect()
+        var_of = {r["lam"]: r["var"] for r in per}
         scores = []
-        for i, lam in enumerate(grid):
-            var = row[f"v{i}"]
-            scores.append(-n / 2 * math.log(var) + (lam - 1) * s_log if var and var > 0 else -math.inf)
+        for lv in grid:
+            var = var_of.get(lv)
+            scores.append(-n / 2 * math.log(var) + (lv - 1) * s_log if var and var > 0 else -math.inf)
         i_best = int(np.argmax(scores))
         best = grid[i_best]
         if 0 < i_best < len(grid) - 1:
@@ -442,6 +453,7 @@ def fit_yeo_johnson(df: DataFrame, col: str) -> float:
                 best = grid[i_best] + 0.5 * step * (y0 - y2) / den
         centre, half = best, 2 * (grid[1] - grid[0])
         points = 21
+    data.unpersist()
     return float(best)
 
 

@@ -28,7 +28,7 @@ def test_logistic_matches_newton(spark, sf001):
     w = _newton_logistic(x, y)
     got = models.exam_logistic_regression(spark, sf001).toPandas().set_index("feature")["coef"]
     names = ["coursework_mark", "study_hours", "tutoring_Oui", *[f"programme_{lv}" for lv in levels], "intercept"]
-    assert np.allclose(got[names].to_numpy(), w, atol=1e-4)
+    assert np.allclose(got[names].to_numpy(), w, atol=1e-7)
 
 
 def test_split_and_folds_are_stratified(spark, sf001):
