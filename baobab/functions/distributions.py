@@ -162,7 +162,11 @@ def chi2_sf(x: float, df: float) -> float:
     return gammaincc(df / 2.0, x / 2.0)
 
 
-_phi = np.vectorize(lambda v: 0.5 * math.erfc(-v / math.sqrt(2.0)), otypes=[float])
+def _phi(values: np.ndarray) -> np.ndarray:
+    """Standard normal CDF of every element."""
+    flat = np.asarray(values, dtype=float).ravel()
+    out = np.fromiter((0.5 * math.erfc(-v / math.sqrt(2.0)) for v in flat), dtype=float, count=flat.size)
+    return out.reshape(np.shape(values))
 
 
 def _gauss_legendre(lo: float, hi: float, n: int, pieces: int = 1) -> tuple[np.ndarray, np.ndarray]:
