@@ -708,3 +708,27 @@ def regional_price_test(spark: SparkSession, data_dir: str) -> DataFrame:
     tests = kw.select("product", F.col("N").cast("bigint").alias("n"), "h", "df", "p_value")
     adj = adjust_pvalues(tests, "p_value", ["product"])
     return adj.select("product", "n", "h", "df", "p_value", "p_holm", (F.col("p_holm") < 0.05).alias("differs"))
+
+
+def revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by region (rows) and category (columns) with row, column and grand totals ('All')."""
+    from baobab.operators.reshape import pivot_with_margins
+
+    return pivot_with_margins(report_rows(spark, data_dir), "region", "category", "amount", "sum", "All")
+
+
+def shop_share_of_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's revenue and its share of its region's revenue (shops without a code left out)."""
+    from baobab.operators.groups import group_transform
+
+    shops = report_rows(spark, data_dir).where(F.col("shop").isNotNull()).groupBy("region", "shop").agg(
+        F.sum("amount").alias("revenue")
+    )
+    return group_transform(shops, ["region"], "revenue", "share", "share_of_region")
+
+
+def receipts_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column types and non-null counts of the raw receipts, with the row count."""
+    from baobab.operators.quality import schema_summary
+
+    return schema_summary(receipts(spark, data_dir))

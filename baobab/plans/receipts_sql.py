@@ -269,3 +269,22 @@ SELECT 'share' AS kind, region, month::INTEGER AS month, payment, n / sum(n) OVE
 UNION ALL
 SELECT 'trend', NULL, NULL, payment, NULL, regr_slope(share, month) FROM mshare GROUP BY payment
 """
+
+SHOP_SHARE_OF_REGION_SQL = _WITH + """,
+shops AS (SELECT region, shop, sum(amount) AS revenue FROM report WHERE shop IS NOT NULL GROUP BY ALL)
+SELECT region, shop, revenue, revenue / sum(revenue) OVER (PARTITION BY region) AS share_of_region FROM shops
+"""
+
+RECEIPTS_SCHEMA_SQL = """
+SELECT column_name,
+       CASE column_name WHEN 'quantity' THEN 'double' WHEN 'exported_at' THEN 'timestamp_ntz' ELSE 'string' END AS data_type,
+       non_null, n_rows
+FROM (
+  UNPIVOT (SELECT count(txn_id)::BIGINT AS txn_id, count(sale_date)::BIGINT AS sale_date, count(region)::BIGINT AS region,
+                  count(shop)::BIGINT AS shop, count(product)::BIGINT AS product, count(category)::BIGINT AS category,
+                  count(unit_price)::BIGINT AS unit_price, count(quantity)::BIGINT AS quantity, count(payment)::BIGINT AS payment,
+                  count(exported_at)::BIGINT AS exported_at, count(source_file)::BIGINT AS source_file
+           FROM shop_receipts)
+  ON COLUMNS(*) INTO NAME column_name VALUE non_null
+), (SELECT count(*)::BIGINT AS n_rows FROM shop_receipts)
+"""

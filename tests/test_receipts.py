@@ -29,6 +29,8 @@ CASES = [
     ("revenue_resample", sql.REVENUE_RESAMPLE_SQL, ["region", "freq", "period"]),
     ("sales_dashboard", sql.SALES_DASHBOARD_SQL, ["level", "key"]),
     ("payment_mix_trend", sql.PAYMENT_MIX_TREND_SQL, ["kind", "region", "month", "payment"]),
+    ("shop_share_of_region", sql.SHOP_SHARE_OF_REGION_SQL, ["region", "shop"]),
+    ("receipts_schema", sql.RECEIPTS_SCHEMA_SQL, ["column_name"]),
 ]
 
 
@@ -96,3 +98,12 @@ def test_sample_is_seeded_and_layout_free(spark, data_root):
     assert a == b
     n = raw.count()
     assert abs(len(a) - 0.01 * n) <= 4 * (0.01 * 0.99 * n) ** 0.5
+
+
+def test_revenue_pivot_margins_add_up(spark, data_root):
+    rows = {r["region"]: r.asDict() for r in jobs.revenue_pivot(spark, f"{data_root}/odd").collect()}
+    total = rows.pop("All")
+    cats = [c for c in total if c not in ("region", "All")]
+    assert abs(sum(r["All"] for r in rows.values()) - total["All"]) < 1e-6 * total["All"]
+    for c in cats:
+        assert abs(sum(r[c] or 0.0 for r in rows.values()) - total[c]) < 1e-6 * total["All"]
