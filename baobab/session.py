@@ -65,22 +65,22 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
 
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Short digest of the given inputs' paths, sizes and modification times.
+    """Short digest of the given inputs' file paths, sizes and modification times.
 
     Only file metadata is read (the binary-file source prunes the content
-    column), so this costs one listing, not a scan.
+    column), and the digest is an order-free aggregate of per-file hashes, so
+    a table of a million files still returns one row to the driver.
     """
-    meta = (
+    from pyspark.sql import functions as F
+
+    row = (
         spark.read.format("binaryFile")
         .load(list(paths))
-        .selectExpr("path", "length", "cast(modificationTime as string) as mtime")
-        .orderBy("path")
-        .collect()
+        .select(F.xxhash64("path", "length", F.col("modificationTime").cast("string")).alias("h"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s"), F.bit_xor("h").alias("x"))
+        .first()
     )
-    digest = hashlib.sha1()
-    for row in meta:
-        digest.update(f"{row.path}|{row.length}|{row.mtime};".encode())
-    return digest.hexdigest()[:16]
+    return hashlib.sha1(f"{row['n']}|{row['s']}|{row['x']}".encode()).hexdigest()[:16]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
