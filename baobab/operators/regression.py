@@ -117,7 +117,10 @@ def fit_logistic_l2(
     the small linear system is solved locally.  The objective is strictly
     convex, so the minimiser is unique and Newton converges in a few steps.
     """
-    xs = list(exprs) + [F.lit(1.0)]
+    n_feat = len(exprs)
+    design = df.select(label.cast("double").alias("_y"), *[e.cast("double").alias(f"_x{i}") for i, e in enumerate(exprs)]).persist()
+    label = F.col("_y")
+    xs = [F.col(f"_x{i}") for i in range(n_feat)] + [F.lit(1.0)]
     p = len(xs)
     w = np.zeros(p)
     pen = np.ones(p)
@@ -131,7 +134,7 @@ def fit_logistic_l2(
         v = mu * (1.0 - mu)
         aggs = [F.sum(r * xs[i]).alias(f"g{i}") for i in range(p)]
         aggs += [F.sum(v * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(p) for j in range(i, p)]
-        row = df.agg(*aggs).first()
+        row = design.agg(*aggs).first()
         g = C * np.array([row[f"g{i}"] for i in range(p)]) + pen * w
         h = np.diag(pen)
         for i in range(p):
@@ -142,4 +145,5 @@ def fit_logistic_l2(
         w = w - step
         if np.max(np.abs(step)) < tol:
             break
+    design.unpersist()
     return w
