@@ -36,12 +36,15 @@ def interpolate_in_days(value: str, key: str, day: str, limit: int) -> Column:
     Leading gaps stay empty; a trailing gap repeats the last value for its
     first ``limit`` days.  Requires one row per calendar day.
     """
+    # Both anchors use running frames (one ascending, one descending), which
+    # Spark updates incrementally; a frame reaching to the end of the
+    # partition would be recomputed for every row.
     before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(key).orderBy(day).rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy(key).orderBy(F.col(day).desc()).rowsBetween(Window.unboundedPreceding, 0)
     v = F.col(value)
     known_day = F.when(v.isNotNull(), F.col(day))
     prev_v, prev_d = F.last(v, True).over(before), F.last(known_day, True).over(before)
-    next_v, next_d = F.first(v, True).over(after), F.first(known_day, True).over(after)
+    next_v, next_d = F.last(v, True).over(after), F.last(known_day, True).over(after)
     gap_pos = F.datediff(F.col(day), prev_d)
     span = F.datediff(next_d, prev_d)
     interp = prev_v + (next_v - prev_v) * gap_pos / span
