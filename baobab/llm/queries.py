@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baobab.llm import decontamination, exact_dedup, packing, token_counts, toxicity
+from baobab.llm import decontamination, exact_dedup, ngram_join, packing, personal_data, secret_scan, substring_dedup, token_counts, toxicity
 from baobab.llm.common import corpus_documents, corpus_folder
 from baobab.session import input_fingerprint, work_dir
 from baobab.sources.tables import read_table, table_path
@@ -61,3 +61,39 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return packing.pack_documents(corpus_documents(spark, data_dir), tokenizer_path("word_bpe_49k.json"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat passages of earlier documents."""
+    cut = substring_dedup.cut_repeats(corpus_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of near-duplicate documents, with the number of texts that each is similar to."""
+    return ngram_join.similar_documents(corpus_documents(spark, data_dir))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, by kind and place."""
+    scanned = secret_scan.scan_secrets(corpus_documents(spark, data_dir).select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("known_secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return scanned.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(secret_scan.span_list("known_secrets"), 256).alias("base_sha256"),
+        secret_scan.span_list("secrets").alias("spans"),
+    )
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by kind and place."""
+    documents = corpus_documents(spark, data_dir).select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, personal_data.learn_model(documents))
+    count = lambda kind: F.size(F.filter("standard_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(secret_scan.span_list("standard_spans"), 256).alias("base_sha256"),
+        secret_scan.span_list("personal_data").alias("spans"),
+    )

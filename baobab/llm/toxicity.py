@@ -210,3 +210,9 @@ def score_documents(documents: DataFrame, lexicon: Lexicon, toxic_from: float =
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(logits, float), -30, 30))))
 
     return documents.withColumn("score", score(text_or_empty())).withColumn("predicted", (F.col("score") >= toxic_from).cast("int"))
+
+
+def drop_toxic(documents: DataFrame, lexicon: Lexicon, toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """The documents that score below ``toxic_from``, unchanged."""
+    whole = documents.select("text", F.struct(*documents.columns).alias("document"))
+    return score_documents(whole, lexicon, toxic_from).where("predicted = 0").select("document.*")
