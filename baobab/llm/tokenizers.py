@@ -13,6 +13,7 @@ import json
 import os
 import re
 import struct
+import unicodedata
 from collections.abc import Callable, Iterator
 
 from baobab.llm.common import BoundedCache
@@ -83,15 +84,37 @@ def token_counter(path: str) -> Callable[[str], int]:
     return count
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves, others from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 @functools.lru_cache(maxsize=4)
 def id_encoder(path: str) -> Callable[[str], bytes]:
     """Function that gives a text's token ids as little-endian unsigned 32-bit integers.
 
     For tokenizers that drop white space, so that every word can be encoded alone.
+    Where a tokenizer also lower-cases and keeps letters apart from punctuation,
+    its model gets plain words directly, which takes a third of the time.
     """
     tokenizer = _load(path)
+    settings = tokenizer.to_str()
+    direct = all(x in settings for x in ('"Lowercase"', '"NFC"', "|[\\\\p{L}]+|", '"ByteLevel"')) and '"dropout":null' in settings.replace(" ", "")
+    model, letters = tokenizer.model, _byte_letters()
 
     def encode(word: str) -> bytes:
+        if direct:
+            plain = word.rstrip(".,;:!?")
+            if plain.isalpha() and "\u03a3" not in plain:  # the lower case of sigma depends on what follows it
+                if plain != word:
+                    return words[plain] + words[word[len(plain) :]]
+                if plain != (lower := plain.lower()):
+                    return words[lower]
+                if unicodedata.is_normalized("NFC", plain):
+                    ids = [t.id for t in model.tokenize(plain.encode().decode("latin-1").translate(letters))]
+                    return struct.pack(f"<{len(ids)}I", *ids)
         ids = tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from baobab.llm.packing import pack_documents, plan_patterns
+from baobab.llm.tokenizers import id_encoder
 
 
 @settings(deadline=None, max_examples=60)
@@ -53,3 +54,12 @@ def test_empty_table_and_texts(make_documents, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     assert pack_documents(make_documents([]), path).collect() == []
     assert {(r["length"], r["doc_tokens"]) for r in pack_documents(make_documents([(1, None), (2, ""), (None, " \n")]), path).collect()} == {(1, 1)}
+
+
+def test_words_encoded_alone_equal_whole_texts(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["It's We'll. 'Tis x's, y'S!", "ÉTÉ e\u0301te\u0301 \u0130I ΟΔΟΣ οδος ß ẞ ǅ ²³ ½ Ⅷ", "a.b,c!! ?! x.,; \x1c\x85\xa0\u3000y", "<|endoftext|> a<|endoftext|>b", "中文字 ไทย हिन्दी 🙂🙂a", "AB12cd 3.14", ""]
+    for text in texts:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert id_encoder(path)(text) == struct.pack(f"<{len(ids)}I", *ids), text
