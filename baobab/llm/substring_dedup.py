@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from baobab.session import cut_lineage
 
 WINDOW_WORDS = 50
 # Every difference modulo the period is one between two positions of the cover.
-PERIOD = 31
-COVER = (0, 1, 3, 8, 12, 18)
+PERIOD = 21
+COVER = (0, 1, 4, 14, 16)
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 _SECOND_BASE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -119,7 +120,7 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """All documents without the words that repeat a document with a smaller id.
 
     ``documents`` needs ``doc_id`` and ``text``.  A word goes when a window of
-    ``window`` (31 or more) consecutive words covers it whose words also follow each
+    ``window`` (21 or more) consecutive words covers it whose words also follow each
     other in a document with a smaller ``doc_id``.  All windows are judged on the
     texts as given.  Returns one row per input row: doc_id, n_words, n_removed and
     text, the kept words joined by one space.  A missing text has no words.  Rows
@@ -138,10 +139,12 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     # Few documents share anchors: when their ids are few enough to send around, the other texts aren't shuffled.
     near = known.join(broadcast_if_small(shared.select("doc_id")), "doc_id", "left_semi").join(shared, "doc_id")
-    windows = cut_lineage(near.mapInArrow(_windows(window), "doc_id bigint, text_key bigint, start bigint, hash bigint, hash2 bigint"))
+    windows = near.mapInArrow(_windows(window), "doc_id bigint, text_key bigint, start bigint, hash bigint, hash2 bigint")
+    windows = windows.withColumns({c: F.col(c).cast("int") for c in ("start", "hash2")}).persist(StorageLevel.DISK_ONLY)
     first = windows.groupBy("hash", "hash2").agg(*ends).where("first_id < last_id").select("hash", "hash2", "first_id")
     repeated = windows.join(first, ["hash", "hash2"]).where("doc_id > first_id")
-    repeated = cut_lineage(repeated.groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")))
+    repeated = cut_lineage(repeated.groupBy("doc_id", "text_key").agg(F.collect_set(F.col("start").cast("long")).alias("starts")))
+    windows.unpersist()
 
     keys = broadcast_if_small(repeated.select("doc_id", "text_key"))
     changed = known.join(keys, ["doc_id", "text_key"], "left_semi").join(repeated, ["doc_id", "text_key"])

@@ -32,7 +32,7 @@ def test_equals_comparing_every_window(odd_documents):
     assert sum(n for i, _, n, _ in expected) > 0
 
 
-@pytest.mark.parametrize("window", [31, 50])
+@pytest.mark.parametrize("window", [21, 50])
 def test_every_alignment_and_length_of_a_copy(make_documents, window):
     random.seed(5)
     fresh = lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
