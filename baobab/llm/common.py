@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,15 @@ def corpus_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}"
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``most_bytes`` of text, so that a task's memory doesn't grow with the batch size."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // most_bytes)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 class BoundedCache(dict):
     """Results of ``compute`` by key; emptied when it holds ``limit`` entries, so its memory is bounded."""
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from baobab.llm.common import slices
 from baobab.session import cut_lineage
 
 WINDOW_WORDS = 10
@@ -82,7 +83,7 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _scan(shared, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: PassageIndex = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             ids, ends = [], []
             for text in batch.column("text"):
                 # One unknown word ends each text, so that no window reaches into the next one.

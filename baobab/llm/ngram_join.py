@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baobab.llm.common import text_or_empty
+from baobab.llm.common import slices, text_or_empty
 from baobab.llm.components import connected_components
 from baobab.llm.decontamination import words_of
 from baobab.llm.word_hashes import run_hashes, word_hashes
@@ -65,7 +65,7 @@ def _sketches(n: int, bands: int, rows: int):
     weights = draw.integers(0, 2**63, rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets, sizes, keys = [], [], []
             for text in batch.column("text"):
                 found = ngrams(text.as_py(), n)
@@ -85,7 +85,7 @@ def _sketches(n: int, bands: int, rows: int):
 
 def _sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [ngrams(text.as_py(), n) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(f) for f in found], pa.int64()), pa.array([f.tobytes() for f in found], pa.binary())], ["set_id", "ngrams"]

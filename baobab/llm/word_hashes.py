@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
 import numpy as np
 import xxhash
 
-from baobab.llm.common import BoundedCache
-
-CACHED_WORDS = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-@functools.lru_cache(maxsize=1)
-def _known() -> BoundedCache:
-    return BoundedCache(xxhash.xxh3_64_intdigest, CACHED_WORDS)
-
-
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(_known().__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def run_hashes(words: np.ndarray, starts: np.ndarray, length: int, base: np.uint64 = _BASE) -> np.ndarray:
