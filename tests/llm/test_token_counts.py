@@ -1,8 +1,10 @@
 import os
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
+from baobab.llm import token_counts
 from baobab.llm.token_counts import CACHE_SCHEMA, count_tokens
 from baobab.llm.tokenizers import blocks, token_counter
 
@@ -38,5 +40,14 @@ def test_each_distinct_text_is_encoded_once(spark, make_documents, tokenizer_dir
     assert stored.count() == stored.distinct().count() == 4
 
 
+@pytest.mark.parametrize("frequent_texts", [1, 3, 1000])
+def test_frequent_and_rare_texts_keep_all_rows(spark, make_documents, tokenizer_dir, tmp_path, monkeypatch, frequent_texts):
+    monkeypatch.setattr(token_counts, "FREQUENT_TEXTS", frequent_texts)
+    rows = [(i, "a b") for i in range(6)] + [(6, "c"), (6, "c"), (None, None), (8, "d e f")]
+    got = count_tokens(make_documents(rows), f"{tokenizer_dir}/byte_bpe_50k.json", str(tmp_path)).collect()
+    expected = whole_text_counts(tokenizer_dir, [t for _, t in rows])
+    assert Counter((r["doc_id"], r["n_tokens"]) for r in got) == Counter((i, n) for (i, _), n in zip(rows, expected))
+
+
 def test_empty_table(make_documents, tokenizer_dir, tmp_path):
     assert count_tokens(make_documents([]), f"{tokenizer_dir}/byte_bpe_50k.json", str(tmp_path)).collect() == []
