@@ -32,28 +32,30 @@ def open_index(spark: SparkSession, name: str, folder: str, buckets: int | None
     return name
 
 
-def find_copies(documents: DataFrame, index: str) -> DataFrame:
+def find_copies(documents: DataFrame, index: str | None = None) -> DataFrame:
     """Decide for every document whether it stays, and add new texts to the index.
 
     ``documents`` needs ``doc_id`` and ``text``.  Texts are equal when they differ
     in white space only; a missing text equals an empty one.  Of equal texts the
-    one in the index stays, else the one with the smallest ``doc_id``.  Returns one
-    row per input row: doc_id, keep_id, group_size (rows with that text in this
-    data), kept, text_sha256.  Of rows that repeat an id and text, one is kept;
-    rows without an id come after all others.  Running it again over the same data
-    gives the same result.
+    one in the index stays, else the one with the smallest ``doc_id``.  Without an
+    index, only the given documents are compared.  Returns one row per input row:
+    doc_id, keep_id, group_size (rows with that text in this data), kept,
+    text_sha256.  Of rows that repeat an id and text, one is kept; rows without an
+    id come after all others.  Running it again over the same data gives the same
+    result.
     """
     spark = documents.sparkSession
     keyed = documents.select("doc_id", F.unhex(text_digest()).alias("digest"))
     texts = cut_lineage(keyed.groupBy("digest", "doc_id").agg(F.count(F.lit(1)).alias("copies")))
     groups = texts.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
 
-    new = groups.join(spark.table(index), "digest", "left_anti").select("digest", F.col("keep_id").cast("bigint"))
-    buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
-    new = new.repartition(buckets, "digest")
-    new.write.mode("append").format("parquet").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index)
-
-    stays = groups.drop("keep_id").join(spark.table(index), "digest")
+    stays = groups.withColumn("keep_id", F.col("keep_id").cast("bigint"))
+    if index:
+        new = stays.join(spark.table(index), "digest", "left_anti").select("digest", "keep_id")
+        buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
+        new = new.repartition(buckets, "digest")
+        new.write.mode("append").format("parquet").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index)
+        stays = groups.drop("keep_id").join(spark.table(index), "digest")
     rows = texts.join(stays, "digest").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return rows.select(
         "doc_id",
@@ -64,8 +66,8 @@ def find_copies(documents: DataFrame, index: str) -> DataFrame:
     )
 
 
-def drop_copies(documents: DataFrame, index: str) -> DataFrame:
-    """One whole row of each distinct text that the index holds from no other document."""
+def drop_copies(documents: DataFrame, index: str | None = None) -> DataFrame:
+    """One whole row of each distinct text; with an index, only of texts that it holds from no other document."""
     keys = find_copies(documents, index).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
     rows = documents.withColumn("_digest", text_digest()).withColumn("_id", F.col("doc_id"))
     same = rows["_id"].eqNullSafe(keys["_id"]) & (rows["_digest"] == keys["_digest"])

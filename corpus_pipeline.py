@@ -20,8 +20,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
-    return exact_dedup.drop_copies(docs, queries.corpus_index(spark, sf_dir, "pipeline"))
+    """One document of each text.
+
+    Only the given documents are compared: a stored index could name one to keep
+    that an earlier stage has removed.
+    """
+    return exact_dedup.drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

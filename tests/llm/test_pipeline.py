@@ -1,5 +1,5 @@
 from baobab.llm.ngram_join import similar_documents
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, remove_exact_copies, run
 
 
 def test_stages_keep_the_columns_and_pass_on_what_they_keep(spark, odd):
@@ -18,3 +18,9 @@ def test_whole_run_packs_the_kept_documents(spark, odd):
     packed = run(spark, odd)
     assert packed.select("doc_id").distinct().count() > 500
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_each_text_stays_whichever_documents_came_before(spark, odd, make_documents):
+    for ids in ((1, 2, 3), (2, 3)):
+        kept = remove_exact_copies(spark, make_documents([(i, "the same text") for i in ids]), odd)
+        assert [r["doc_id"] for r in kept.collect()] == [ids[0]]
