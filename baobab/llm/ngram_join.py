@@ -10,7 +10,7 @@ similar texts never become a list of all their pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -59,7 +59,7 @@ def _set_id(found: np.ndarray) -> int:
     return int(run_hashes(found.view(np.uint64), np.zeros(1, int), 1)[0] ^ np.bitwise_xor.reduce(found * np.int64(0x2545F4914F6CDD1D))) if len(found) else 0
 
 
-def _sketches(n: int, bands: int, rows: int):
+def _sketches(n: int, bands: int, rows: int, own: Sequence[str]):
     draw = np.random.default_rng(20_011)
     factors = draw.integers(0, 2**63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
     weights = draw.integers(0, 2**63, rows, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,8 +76,8 @@ def _sketches(n: int, bands: int, rows: int):
                     least = np.minimum(least, (factors[:, None] * values[None, i : i + 256]).min(axis=1))
                 keys.append((least.reshape(bands, rows) * weights).sum(axis=1).view(np.int64) if len(found) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "set_id", "n_ngrams", "bands"],
+                [*map(batch.column, own), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                [*own, "set_id", "n_ngrams", "bands"],
             )
 
     return run
@@ -129,7 +129,14 @@ def _compare(similarity: float):
     return run
 
 
-def similar_documents(documents: DataFrame, n: int = NGRAM_WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+def text_hash() -> F.Column:
+    """Hash of a document's whole text; a missing text counts as an empty one."""
+    return F.xxhash64(text_or_empty())
+
+
+def similar_documents(
+    documents: DataFrame, n: int = NGRAM_WORDS, similarity: float = SIMILARITY, recall: float = RECALL, with_text_hash: bool = False
+) -> DataFrame:
     """Class of each document, and how many different texts it is similar to.
 
     ``documents`` needs ``doc_id`` and ``text``.  Words are runs of letters and
@@ -141,11 +148,14 @@ def similar_documents(documents: DataFrame, n: int = NGRAM_WORDS, similarity: fl
 
     Texts without words are copies of each other and have no links.  Rows without
     an id take part; an id is missing in the result only where no row of the class
-    has one.
+    has one.  ``with_text_hash`` adds text_hash, which tells rows with the same id apart.
     """
     bands, rows = choose_bands(similarity, recall)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
-    sketches = texts.mapInArrow(_sketches(n, bands, rows), "doc_id bigint, set_id bigint, n_ngrams bigint, bands array<bigint>")
+    own = ["doc_id", "text_hash"] if with_text_hash else ["doc_id"]
+    hashed = texts.withColumn("text_hash", text_hash()) if with_text_hash else texts
+    schema = ", ".join(f"{c} bigint" for c in [*own, "set_id", "n_ngrams"])
+    sketches = hashed.mapInArrow(_sketches(n, bands, rows, own), f"{schema}, bands array<bigint>")
     sketches = cut_lineage(sketches)
     sets = sketches.groupBy("set_id").agg(F.min("doc_id").alias("copy_id"), F.count(F.lit(1)).alias("n_copies"), F.first("n_ngrams").alias("n_ngrams"))
 
@@ -176,14 +186,16 @@ def similar_documents(documents: DataFrame, n: int = NGRAM_WORDS, similarity: fl
     sets = sets.withColumn("component", F.coalesce("component", "set_id"))
     names = sets.groupBy("component").agg(F.min("copy_id").alias("class_id"))
     sets = cut_lineage(sets.join(names, "component").select("set_id", "copy_id", "class_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    return sketches.select("doc_id", "set_id").join(sets, "set_id").select("doc_id", "class_id", "copy_id", "n_copies", "n_links")
+    return sketches.select(*own, "set_id").join(sets, "set_id").select("doc_id", "class_id", "copy_id", "n_copies", "n_links", *own[1:])
 
 
 def drop_similar(documents: DataFrame, **settings) -> DataFrame:
     """One whole row of each class of similar documents: the one with the smallest id.
 
-    Rows without an id stay.  Of rows that repeat the kept id, all stay.
+    Rows without an id stay.  Of rows that repeat the kept id, all stay.  Different
+    texts with the same id are decided one by one.
     """
-    found = similar_documents(documents, **settings)
-    dropped = cut_lineage(found.where("doc_id != class_id").select("doc_id").distinct())
-    return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*documents.columns)
+    found = similar_documents(documents, **settings, with_text_hash=True).where("doc_id != class_id")
+    dropped = cut_lineage(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    rows = documents.withColumn("_id", F.col("doc_id")).withColumn("_hash", text_hash())
+    return rows.join(broadcast_if_small(dropped), ["_id", "_hash"], "left_anti").select(*documents.columns)

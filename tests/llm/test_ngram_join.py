@@ -51,6 +51,12 @@ def test_one_document_of_each_class_stays(odd_documents):
     assert all(c == 1 for c in Counter(r["doc_id"] for r in rows).values())
 
 
+def test_a_distinct_text_stays_beside_a_near_copy_with_the_same_id(make_documents):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (5, " ".join(words[:-1])), (5, "another text with nothing in common")]
+    assert sorted(map(tuple, drop_similar(make_documents(rows)).select("doc_id", "text").collect())) == [rows[0], rows[2]]
+
+
 def test_bands_reach_the_recall():
     for similarity in (0.5, 0.8, 0.95):
         bands, rows = choose_bands(similarity, 0.99, 400)
