@@ -18,12 +18,24 @@ ASSIGNMENT = "((?i:password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}+"
 HEX = "[0-9a-f]{24,}+"
 
-# Strings of 20 or more key characters with a digit among them are examined for randomness.
+# Strings of 20 or more key characters are examined for randomness.
 _KEY = "[A-Za-z0-9+/_=-]"
-CANDIDATE = f"(?<!{_KEY})(?=[A-Za-z+/_=-]*+[0-9]){_KEY}{{20,}}+"
+CANDIDATE = f"(?<!{_KEY}){_KEY}{{20,}}+"
 WINDOW = 20
-# Bits a character that a random window reaches, by the characters a string is made of.
-HEX_BITS, BASE64_BITS = 3.0, 4.0
+# Bits a character that 99.8 % of random windows reach, by the characters a string is made of; first match counts.
+CLASS_BITS = (
+    ("^[0-9a-fA-F]+$", 2.75),
+    ("^([a-z]+|[A-Z]+)$", 3.05),
+    ("^([a-z0-9]+|[A-Z0-9=]+)$", 3.2),
+    ("", 3.45),
+)
+# Names and paths can be as mixed as keys, but consist of common letter pairs, or of short parts.
+COMMON_PAIRS = (
+    "a[cdilmnrstu]|b[el]|c[aehiot]|d[eio]|e[acdeilmnrst]|f[io]|ge|h[aeo]|i[cdelmnorst]|ke|l[aeiloy]|m[aei]|n[acdeginost]|"
+    "o[flmnrsu]|p[aelor]|qu|r[aeiost]|s[ehiost]|t[aehiorsy]|u[lnrst]|v[ei]|w[aehi]"
+)
+PAIR_SHARE = 0.45
+PART = "[A-Za-z0-9]{8}"
 # Harmless strings: numbers, UUIDs, and placeholders as documentation shows them.
 ALLOWED = (
     "^[0-9+/_=-]+$",
@@ -82,12 +94,14 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(string: Column, allowed: Sequence[str] = ALLOWED) -> Column:
-    """Whether a window of the string is as mixed as random characters of its class, and no allowed pattern matches."""
+    """Whether a window of the string is as mixed as random characters of its class, and neither words nor an allowed pattern explain it."""
     harmless = F.lit(False)
     for pattern in allowed:
         harmless = harmless | string.rlike(pattern)
-    needed = F.when(string.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(BASE64_BITS)
-    return ~harmless & (window_entropy(string) >= needed)
+    needed = F.coalesce(*[F.when(string.rlike(pattern), bits) for pattern, bits in CLASS_BITS])
+    pairs = F.regexp_count(F.lower(string), F.lit(f"(?={COMMON_PAIRS})"))
+    wordless = string.rlike(PART) & (pairs < PAIR_SHARE * (F.length(string) - 1))
+    return ~harmless & wordless & (window_entropy(string) >= needed)
 
 
 def scan_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
