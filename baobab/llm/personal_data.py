@@ -25,8 +25,8 @@ KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 # The model is fitted on what at most so many documents hold; a fixed pseudo-random choice by id.
 TRAINING_DOCUMENTS = 8_000
-# A candidate span has so many tokens at most.
-SPAN_TOKENS = 5
+# A candidate span has so many tokens at most: a card number of 19 digits written in pairs.
+SPAN_TOKENS = 10
 
 Span = tuple[str, int, int]
 
@@ -35,8 +35,12 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Tokens with a digit or an at sign, each with the white space before it.
-_TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+# Tokens with a digit or an at sign, also one written as (at), and the neighbours of such a sign that stands alone.
+_TOKEN = re.compile(
+    r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*+|(?=\S*\(at\))\S++|\S++(?=\s(?:@|\(at\))\s)|(?:(?<=\s@\s)|(?<=\s\(at\)\s))\S++)"
+)
+_ADDRESS = re.compile(r"[\w.%+-]++\s?(?:@|\(at\))\s?[\w-]++(?:\.[\w-]++)++")
+_PAIRS = re.compile(r"[0-9]{1,3}(?: [0-9])?(?: [0-9]{2}){4,}")
 _EDGES = " \t\r\n.,;:!?\"'<>[]{}|*#$%&="
 
 
@@ -108,6 +112,8 @@ def _features(text: str, start: int, end: int, n_tokens: int) -> list[str]:
         f"digits {min(len(digits), 20)}",
         f"tokens {n_tokens}",
         f"groups {min(len(groups), 6)}",
+        f"address {bool(_ADDRESS.fullmatch(span))}",
+        f"pairs {bool(_PAIRS.fullmatch(span))}",
         f"at {'@' in span or '(at)' in span}",
         f"luhn {13 <= len(digits) <= 19 and luhn(digits)}",
         f"quad {len(groups) == 4 and all(map(_small, groups))}",
@@ -187,6 +193,11 @@ def _rewritten(kind: str, span: str) -> Iterator[tuple[str, str | None]]:
         yield span.replace("@", " @ "), kind
         yield span.replace("@", "(at)"), kind
         yield span.replace("@", " "), None
+        name, _, domain = re.sub(r"[0-9]+", "", span).partition("@")
+        if _ADDRESS.fullmatch(f"{name}@{domain}"):
+            yield f"{name} @ {domain}", kind
+            yield f"{name}(at){domain}", kind
+            yield f"{name} @ {domain.partition('.')[0]}", None
     elif kind == "ip":
         yield span.replace(".", "[.]"), kind
         yield span.replace(".", ".9", 1).replace(".", ".99", 1), None
@@ -201,6 +212,9 @@ def _rewritten(kind: str, span: str) -> Iterator[tuple[str, str | None]]:
         yield span.removeprefix("+"), kind
         yield "00" + span.removeprefix("+"), kind
         yield re.sub(r"[ ()-]+", ".", span.removeprefix("+")), kind
+        odd = 2 + len(digits) % 2
+        yield " ".join([digits[:2], *digits[2:odd], *(digits[i : i + 2] for i in range(odd, len(digits), 2))]), kind
+        yield " ".join(digits[:10]), None
         yield digits, None
         yield digits[-7:], None
 

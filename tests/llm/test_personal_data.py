@@ -53,6 +53,10 @@ def test_model_finds_held_out_rewritten_spans(spark, data_root):
     assert found > 100 and found / (found + wrong) > 0.9 and found / (found + missed) > 0.9
     numbers = "In 2024 about 1,250,000 people, 3.14159 and 17 of 23 (pages 10-12) on 2024-05-17"
     assert all_spans(model, numbers, []) == []
+    for kind, span in [("email", "jane.doe(at)mail.example"), ("email", "jane.doe @ mail.example"), ("phone", "33 6 12 34 56 78")]:
+        assert all_spans(model, f"write to {span} today", []) == [(kind, 9, 9 + len(span))], span
+    for harmless in ("we met @ noon today", "sizes 2 4 6 8 10 12 14 fit"):
+        assert all_spans(model, harmless, []) == [], harmless
 
 
 def test_redaction_and_tables_without_data(spark, make_documents):
