@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baobab.llm import decontamination, exact_dedup, ngram_join, packing, personal_data, secret_scan, substring_dedup, token_counts, toxicity
+from baobab.llm import decontamination, exact_dedup, ngram_join, packing, personal_data, secret_scan, substring_dedup, token_counts, toxicity, vector_search, whitening
 from baobab.llm.common import corpus_documents, corpus_folder
 from baobab.session import input_fingerprint, work_dir
 from baobab.sources.tables import read_table, table_path
@@ -97,3 +97,14 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secret_scan.span_list("standard_spans"), 256).alias("base_sha256"),
         secret_scan.span_list("personal_data").alias("spans"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding, a sample by which to judge how varied a corpus is."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading components of every embedding, each with unit variance."""
+    return whitening.whitened_components(read_table(spark, data_dir, "embeddings"))
