@@ -59,6 +59,11 @@ def replace_values(c: Column | str, mapping: dict[str, str]) -> Column:
     return F.coalesce(lookup[s], s)
 
 
+def format_whole(c: Column | str, unit: str = "") -> Column:
+    """A number as readable text: rounded to a whole one (halves to the even one), commas between thousands, then the unit."""
+    return F.concat(F.format_number(F.bround(_col(c)).cast("decimal(38,0)"), 0), F.lit(unit))
+
+
 def digit_pattern(c: Column | str) -> Column:
     """Mask every Unicode decimal digit as '9' to expose the written format."""
     return F.regexp_replace(_col(c), r"(?U)\d", "9")

@@ -9,6 +9,7 @@ as column expressions in the same scan.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -242,7 +243,8 @@ def survey_pair_grid(spark: SparkSession, data_dir: str, bins: int = 10, hue: st
 
 
 def _pairwise_long(s: DataFrame, cols) -> DataFrame:
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    """x and y of every pair of columns, a column with itself included, on the rows where both are known."""
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     long = s.select(
         F.inline(
             F.array(
@@ -261,26 +263,27 @@ def _safe_corr(x: str, y: str) -> Column:
     return F.when((F.count(F.lit(1)) >= 2) & (denom > 0), F.covar_samp(x, y) / denom)
 
 
-def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson and Spearman matrices on pairwise-complete rows; ranks re-computed per pair."""
-    s = _survey(spark, data_dir)
-    long = _pairwise_long(s, NUMERIC)
+def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson and Spearman correlation of every ordered pair of columns, with the number of complete rows.
+
+    Both are missing where a side is constant over those rows or there are fewer
+    than two of them, also for a column with itself.
+    """
+    long = _pairwise_long(df, columns)
     ranked = average_rank(average_rank(long, "x", by=["col_a", "col_b"], out="rx"), "y", by=["col_a", "col_b"], out="ry")
-    upper = ranked.groupBy("col_a", "col_b").agg(
+    found = ranked.groupBy("col_a", "col_b").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), _safe_corr("x", "y").alias("pearson"), _safe_corr("rx", "ry").alias("spearman")
     )
-    lower = upper.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "pearson", "spearman")
-    diag = s.agg(*[F.count(c).alias(c) for c in NUMERIC]).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"), F.col(c).cast("bigint").alias("n"), F.lit(1.0).alias("pearson"), F.lit(1.0).alias("spearman"))
-                    for c in NUMERIC
-                ]
-            )
-        )
-    )
-    return upper.unionByName(lower).unionByName(diag)
+    pairs = df.sparkSession.createDataFrame([(a, b) for i, a in enumerate(columns) for b in columns[i:]], "col_a string, col_b string")
+    exact = lambda c: F.when((F.col("col_a") == F.col("col_b")) & F.col(c).isNotNull(), 1.0).otherwise(F.col(c)).alias(c)
+    upper = pairs.join(found, ["col_a", "col_b"], "left").select("col_a", "col_b", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), exact("pearson"), exact("spearman"))
+    lower = upper.where("col_a != col_b").select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "pearson", "spearman")
+    return upper.unionByName(lower)
+
+
+def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson and Spearman matrices on pairwise-complete rows; ranks re-computed per pair."""
+    return correlations(_survey(spark, data_dir), NUMERIC)
 
 
 def kendall_tau_b(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -212,7 +212,7 @@ SELECT '{a}' AS col_a, '{b}' AS col_b, x, y,
 FROM (SELECT {a}::DOUBLE AS x, {b}::DOUBLE AS y FROM s WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"""
 
 
-_PAIRS = [(a, b) for i, a in enumerate(_NUMERIC) for b in _NUMERIC[i + 1:]]
+_PAIRS = [(a, b) for i, a in enumerate(_NUMERIC) for b in _NUMERIC[i:]]
 
 CORR_MATRIX_SQL = _WITH + """,
 long AS (""" + " UNION ALL ".join(_corr_pair_sql(a, b) for a, b in _PAIRS) + """),
@@ -223,7 +223,5 @@ up AS (
   FROM long GROUP BY col_a, col_b
 )
 SELECT * FROM up
-UNION ALL SELECT col_b, col_a, n, pearson, spearman FROM up
-UNION ALL """ + " UNION ALL ".join(
-    f"SELECT '{c}', '{c}', count({c})::BIGINT, 1.0, 1.0 FROM s" for c in _NUMERIC
-)
+UNION ALL SELECT col_b, col_a, n, pearson, spearman FROM up WHERE col_a <> col_b
+"""

@@ -15,12 +15,13 @@ import uuid
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from baobab.functions import text
 from baobab.functions.text import digit_pattern, normalize_text, replace_values, strip_accents
+from baobab.operators import cleaning
 from baobab.operators.cleaning import (
     CLEAN_COLUMNS,
     REGION_SYNONYMS,
@@ -31,6 +32,7 @@ from baobab.operators.joins import assert_unique, broadcast_if_small
 from baobab.operators.ordering import competition_rank
 from baobab.operators.reshape import complete_counts
 from baobab.session import input_fingerprint, work_dir
+from baobab.sources.files import TIMESTAMP_FORMAT, code_digest, latest_build, read_csv_copy, write_csv, write_json_lines
 from baobab.sources.tables import receipts, region_reference, table_path
 
 # Business limits on the quantity of one receipt line.
@@ -54,23 +56,6 @@ class ValidationError(RuntimeError):
 # --------------------------------------------------------------------------- clean layer
 
 
-def _latest_published(spark: SparkSession, base: str) -> str | None:
-    try:
-        markers = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .load(f"{base}/*/journal")
-            .select("path", "modificationTime")
-            .orderBy(F.col("modificationTime").desc())
-            .first()
-        )
-    except AnalysisException:
-        return None
-    if markers is None:
-        return None
-    return markers["path"].rsplit("/journal/", 1)[0]
-
-
 def revalidate(clean: DataFrame, reference: DataFrame) -> DataFrame:
     """Post-cleaning rules; nulls fail.  One row per rule: rule, n_failing, passed."""
     ref = broadcast_if_small(reference.select(F.col("region").alias("_ref")).dropDuplicates())
@@ -100,16 +85,10 @@ def revalidate(clean: DataFrame, reference: DataFrame) -> DataFrame:
     return id_row.unionByName(other).withColumn("passed", F.col("n_failing") == 0)
 
 
-def _rules_digest() -> str:
-    """Digest of the cleaning code, so a changed rule never reuses a table built by the old one."""
-    import hashlib
-    import inspect
-
-    from baobab.functions import text
-    from baobab.operators import cleaning
-
-    src = inspect.getsource(cleaning) + inspect.getsource(text)
-    return hashlib.sha1(src.encode()).hexdigest()[:10]
+def _refuse_failures(checks: Sequence[Row], blocking_rules: Sequence[str]) -> None:
+    failed = [r["rule"] for r in checks if r["rule"] in set(blocking_rules) and not r["passed"]]
+    if failed:
+        raise ValidationError(f"blocking rules failed, clean receipts not published: {failed}")
 
 
 def publish_clean_receipts(
@@ -125,15 +104,17 @@ def publish_clean_receipts(
     (or when ``overwrite`` asks for a new build).  Each build goes to a new
     folder; the journal is written last and marks the build as published, so
     a failed or refused build is never read.  Rules named in ``blocking_rules``
-    must pass on the stored table, else :class:`ValidationError` is raised.
+    must pass on the stored table, whether new or found, else
+    :class:`ValidationError` is raised.
     """
     raw_path = table_path(data_dir, "shop_receipts")
     ref_path = table_path(data_dir, "region_ref")
-    key = f"{input_fingerprint(spark, raw_path, ref_path)}-{_rules_digest()}"
+    key = f"{input_fingerprint(spark, raw_path, ref_path)}-{code_digest(cleaning, text)}"
     base = out_dir or f"{work_dir(spark)}/clean_receipts/{key}"
     if not overwrite:
-        found = _latest_published(spark, base)
+        found = latest_build(spark, base, "journal")
         if found:
+            _refuse_failures(spark.read.parquet(f"{found}/validation").collect(), blocking_rules)
             return spark.read.parquet(f"{found}/table"), spark.read.parquet(f"{found}/journal")
     build = f"{base}/{uuid.uuid4().hex}"
     raw = receipts(spark, data_dir)
@@ -144,9 +125,7 @@ def publish_clean_receipts(
     spark.createDataFrame(checks, "rule string, n_failing bigint, passed boolean").coalesce(1).write.parquet(
         f"{build}/validation"
     )
-    failed = [r["rule"] for r in checks if r["rule"] in set(blocking_rules) and not r["passed"]]
-    if failed:
-        raise ValidationError(f"blocking rules failed, clean receipts not published: {failed}")
+    _refuse_failures(checks, blocking_rules)
     journal_from_flagged(stored, raw.count()).coalesce(1).write.parquet(f"{build}/journal")
     return stored, spark.read.parquet(f"{build}/journal")
 
@@ -183,24 +162,31 @@ def receipts_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- raw audits
 
 
+def raw_rule_failures(raw: DataFrame, reference: DataFrame) -> DataFrame:
+    """The raw export with a boolean column per row rule: true where the row breaks it (nulls skipped unless stated)."""
+    ref = broadcast_if_small(reference.select(F.col("region").alias("_ref")).dropDuplicates())
+    q = F.when(~F.isnan("quantity"), F.col("quantity"))
+    rules = {
+        "quantity_positive": q <= 0,
+        "quantity_at_most_50": q > QUANTITY_MAX,
+        "region_in_reference": F.col("_ref").isNull(),
+        "price_numeric": F.col("unit_price").isNotNull() & F.col("unit_price").try_cast("double").isNull(),
+    }
+    flags = {rule: F.coalesce(failing, F.lit(False)) for rule, failing in rules.items()}
+    return raw.join(ref, raw["region"] == ref["_ref"], "left").withColumns(flags).drop("_ref")
+
+
+RAW_ROW_RULES = ("quantity_positive", "quantity_at_most_50", "region_in_reference", "price_numeric")
+
+
 def receipts_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named quality rules on the raw export, before cleaning (nulls skipped unless stated)."""
     raw = receipts(spark, data_dir)
-    ref = broadcast_if_small(region_reference(spark, data_dir).select(F.col("region").alias("_ref")).dropDuplicates())
-    q = F.when(~F.isnan("quantity"), F.col("quantity"))
     repeated = raw.groupBy("txn_id").count().where(F.col("count") > 1).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("v"))
-    rules = raw.join(ref, raw["region"] == ref["_ref"], "left").agg(
-        F.count_if(q <= 0).alias("quantity_positive"),
-        F.count_if(q > QUANTITY_MAX).alias("quantity_at_most_50"),
-        F.count_if(F.col("_ref").isNull()).alias("region_in_reference"),
-        F.count_if(F.col("unit_price").isNotNull() & F.col("unit_price").try_cast("double").isNull()).alias(
-            "price_numeric"
-        ),
-    )
-    names = ("quantity_positive", "quantity_at_most_50", "region_in_reference", "price_numeric")
+    rules = raw_rule_failures(raw, region_reference(spark, data_dir)).agg(*[F.count_if(r).alias(r) for r in RAW_ROW_RULES])
     id_row = repeated.select(F.lit("id_unique").alias("rule"), F.col("v").cast("bigint").alias("n_failing"))
     other = rules.select(
-        F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("n_failing")) for r in names]))
+        F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("n_failing")) for r in RAW_ROW_RULES]))
     )
     return id_row.unionByName(other).withColumn("passed", F.col("n_failing") == 0)
 
@@ -275,7 +261,7 @@ def seeded_sample(df: DataFrame, fraction: float, seed: int, key_cols: Sequence[
 
 def sample_receipts(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A seeded one-percent sample of the raw receipt rows."""
-    return seeded_sample(receipts(spark, data_dir), fraction, seed).select("txn_id", "exported_at")
+    return seeded_sample(receipts(spark, data_dir), fraction, seed)
 
 
 # --------------------------------------------------------------------------- profiling
@@ -671,21 +657,16 @@ def amount_winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_receipts(clean: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write header CSV and UTF-8 JSON lines (null fields kept) copies; return their folders."""
-    ts_format = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     csv_dir, json_dir = f"{out_dir}/csv", f"{out_dir}/json"
-    clean.write.mode("errorifexists").option("header", True).option("timestampNTZFormat", ts_format).csv(csv_dir)
-    clean.write.mode("errorifexists").option("ignoreNullFields", False).option("timestampNTZFormat", ts_format).json(
-        json_dir
-    )
+    write_csv(clean, csv_dir)
+    write_json_lines(clean, json_dir)
     return csv_dir, json_dir
 
 
 def read_exported(spark: SparkSession, folder: str, fmt: str, schema: T.StructType) -> DataFrame:
-    ts_format = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    reader = spark.read.schema(schema).option("timestampNTZFormat", ts_format)
     if fmt == "csv":
-        return reader.option("header", True).csv(folder)
-    return reader.json(folder)
+        return read_csv_copy(spark, folder, schema)
+    return spark.read.schema(schema).option("timestampNTZFormat", TIMESTAMP_FORMAT).json(folder)
 
 
 def receipts_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from baobab.functions.arrays import count_in
 from baobab.functions.structs import flatten_columns
-from baobab.sources.tables import read_table, weather_daily
+from baobab.session import input_fingerprint, work_dir
+from baobab.sources.files import code_digest, publish_parquet
+from baobab.sources.tables import read_table, table_path, weather_daily
 
 VALUE_COLUMNS = ("temp_c", "humidity_pct", "precip_mm", "wind_ms")
 # Plausible air temperatures (degrees C); readings outside are sensor errors or the -99 code.
@@ -70,9 +73,15 @@ def clean_series(df: DataFrame) -> DataFrame:
     )
 
 
+def publish_clean_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Store the cleaned series as Parquet, once for each state of the readings, and return the stored copy."""
+    key = f"{input_fingerprint(spark, table_path(data_dir, 'weather_daily'))}-{code_digest(clean_series, interpolate_in_days)}"
+    return publish_parquet(clean_series(_daily(spark, data_dir)), out_dir or f"{work_dir(spark)}/clean_weather/{key}", overwrite)
+
+
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned daily series per station (full calendar, gaps flagged, short gaps interpolated)."""
-    return clean_series(_daily(spark, data_dir))
+    return publish_clean_weather(spark, data_dir)
 
 
 def weather_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +150,36 @@ def station_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select(
         "station_id", "station_name", "station_region", "station_coord_lat", "station_coord_lon", "elevation_m", "sensors"
     )
+
+
+def weather_anomalies(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
+    """Days whose cleaned temperature is far from the station's usual one for that month, by robust standard deviations."""
+    month, station = Window.partitionBy("station_id", F.month("obs_date")), Window.partitionBy("station_id")
+    days = clean_weather(spark, data_dir).select("station_id", "obs_date", "temp_c", "temp_missing")
+    days = days.withColumn("profile_temp", F.avg(F.when(~F.col("temp_missing"), F.col("temp_c"))).over(month))
+    days = days.withColumn("departure", F.col("temp_c") - F.col("profile_temp"))
+    days = days.withColumn("_middle", F.median("departure").over(station))
+    spread = 1.4826 * F.median(F.abs(F.col("departure") - F.col("_middle"))).over(station)
+    days = days.withColumn("robust_sd", spread).drop("_middle")
+    return days.where((F.abs("departure") > deviations * F.col("robust_sd")) & (F.col("departure") != 0))
+
+
+# What each instrument measures.
+INSTRUMENTS = {"thermometre": "temp_c", "hygrometre": "humidity_pct", "pluviometre": "precip_mm", "anemometre": "wind_ms"}
+
+
+def station_sensor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments in each station's register against the readings that it sends.
+
+    One row per station in either table and known instrument.  An instrument is
+    consistent if it is listed and has readings, or neither.
+    """
+    register = read_table(spark, data_dir, "weather_stations")
+    listed = register.select("station_id", *(count_in("sensors", name).alias(f"listed_{name}") for name in INSTRUMENTS))
+    valid = weather_daily(spark, data_dir).withColumn("temp_c", F.when(F.col("temp_c").between(*TEMP_RANGE), F.col("temp_c")))
+    sent = valid.groupBy("station_id").agg(*(F.count(column).alias(f"sent_{name}") for name, column in INSTRUMENTS.items()))
+    both = listed.join(sent, "station_id", "full").fillna(0)
+    each = [F.struct(F.lit(n).alias("instrument"), F.col(f"listed_{n}").alias("times_listed"), F.col(f"sent_{n}").alias("n_readings")) for n in INSTRUMENTS]
+    return both.select("station_id", F.inline(F.array(*each))).withColumns(
+        {"repeated": F.col("times_listed") > 1, "consistent": (F.col("times_listed") > 0) == (F.col("n_readings") > 0)}
+    )

@@ -34,16 +34,54 @@ def _anchors(col: str) -> str:
     first_value(CASE WHEN {col} IS NOT NULL THEN obs_date END IGNORE NULLS) OVER ({after}) AS next_d_{col}"""
 
 
-CLEAN_WEATHER_SQL = _WITH + f""",
+_CLEAN = _WITH + f""",
 full_cal AS (
   SELECT s.station_id, s.obs_date, CASE WHEN dv.temp_c BETWEEN 0 AND 50 THEN dv.temp_c END AS temp_c,
          dv.humidity_pct, dv.precip_mm, dv.wind_ms
   FROM spine s LEFT JOIN dv USING (station_id, obs_date)
 ),
-anchored AS (SELECT *, {_anchors("temp_c")}, {_anchors("humidity_pct")} FROM full_cal)
-SELECT station_id, obs_date, {_interp("temp_c")}, {_interp("humidity_pct")}, precip_mm, wind_ms,
-       temp_c IS NULL AS temp_missing
-FROM anchored
+anchored AS (SELECT *, {_anchors("temp_c")}, {_anchors("humidity_pct")} FROM full_cal),
+clean AS (
+  SELECT station_id, obs_date, {_interp("temp_c")}, {_interp("humidity_pct")}, precip_mm, wind_ms,
+         anchored.temp_c IS NULL AS temp_missing
+  FROM anchored
+)
+"""
+
+CLEAN_WEATHER_SQL = _CLEAN + "SELECT * FROM clean"
+
+WEATHER_ANOMALIES_SQL = _CLEAN + """,
+profile AS (SELECT station_id, month(obs_date) AS m, avg(temp_c) AS profile_temp FROM clean WHERE NOT temp_missing GROUP BY ALL),
+away AS (SELECT c.station_id, obs_date, temp_c, temp_missing, profile_temp, temp_c - profile_temp AS departure
+         FROM clean c JOIN profile p ON c.station_id = p.station_id AND month(obs_date) = m),
+middle AS (SELECT station_id, median(departure) AS med FROM away GROUP BY ALL),
+spread AS (SELECT station_id, 1.4826 * median(abs(departure - med)) AS robust_sd FROM away JOIN middle USING (station_id) GROUP BY ALL)
+SELECT away.*, robust_sd FROM away JOIN spread USING (station_id)
+WHERE abs(departure) > 3 * robust_sd AND departure <> 0
+"""
+
+STATION_SENSOR_AUDIT_SQL = """
+WITH valid AS (
+  SELECT station_id, CASE WHEN temp_c BETWEEN 0 AND 50 THEN temp_c END AS thermometre, humidity_pct AS hygrometre,
+         precip_mm AS pluviometre, wind_ms AS anemometre
+  FROM (SELECT DISTINCT * FROM weather_daily)
+),
+sent AS (
+  SELECT station_id, unnest(['thermometre', 'hygrometre', 'pluviometre', 'anemometre']) AS instrument,
+         unnest([count(thermometre), count(hygrometre), count(pluviometre), count(anemometre)]) AS n_readings
+  FROM valid GROUP BY station_id
+),
+listed AS (SELECT station_id, unnest(sensors) AS instrument FROM weather_stations),
+grid AS (
+  SELECT station_id, unnest(['thermometre', 'hygrometre', 'pluviometre', 'anemometre']) AS instrument
+  FROM (SELECT station_id FROM weather_stations UNION SELECT station_id FROM weather_daily)
+),
+counted AS (
+  SELECT grid.*, (SELECT count(*) FROM listed l WHERE l.station_id = grid.station_id AND l.instrument = grid.instrument) AS times_listed,
+         coalesce(n_readings, 0) AS n_readings
+  FROM grid LEFT JOIN sent USING (station_id, instrument)
+)
+SELECT *, times_listed > 1 AS repeated, (times_listed > 0) = (n_readings > 0) AS consistent FROM counted
 """
 
 WEATHER_CALENDAR_GAPS_SQL = _WITH + """

@@ -8,6 +8,9 @@ missing-value codes) are column expressions applied after the scan.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -83,14 +86,28 @@ def replacement_char_count(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).contains("�")).alias(c) for c in cols])
 
 
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Stands for an empty text while a CSV copy is read, which Spark would otherwise take for a missing one.
+_EMPTY = "\u0001empty\u0001"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Header CSV without an index column; nulls as empty fields."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Header CSV without an index column; nulls as empty fields, texts kept to the last space."""
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode(mode).options(**options, timestampNTZFormat=TIMESTAMP_FORMAT).csv(path)
+
+
+def read_csv_copy(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Exactly the rows that ``write_csv`` wrote, also where texts hold line breaks, quotes or separators."""
+    options = {"header": True, "escape": '"', "multiLine": True, "emptyValue": _EMPTY, "timestampNTZFormat": TIMESTAMP_FORMAT}
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """UTF-8 JSON lines with null fields written out (not dropped); accents are kept as is."""
-    df.write.mode(mode).option("ignoreNullFields", False).json(path)
+    df.write.mode(mode).option("ignoreNullFields", False).option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -99,20 +116,34 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType | None
     return (reader.schema(schema) if schema else reader).json(path)
 
 
-def write_parquet_once(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Store a table unless it is already stored at ``path``; return the stored copy.
+def code_digest(*code: object) -> str:
+    """Digest of the source of modules or functions, so that a changed rule never reuses a table built by the old one."""
+    return hashlib.sha1("".join(map(inspect.getsource, code)).encode()).hexdigest()[:10]
 
-    An existing table is never replaced: write a new version to a new path.
-    """
-    spark = df.sparkSession
+
+def latest_build(spark: SparkSession, base: str, marker: str) -> str | None:
+    """Newest folder below ``base`` that holds a Parquet table named ``marker``, the last part of a build to be written."""
     try:
-        return spark.read.parquet(path)
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{base}/*/{marker}")
+        newest = files.select("path", "modificationTime").orderBy(F.col("modificationTime").desc()).first()
     except AnalysisException:
-        pass
-    writer = df.write.mode("errorifexists")
-    parts = list(partition_by)
-    (writer.partitionBy(*parts) if parts else writer).parquet(path)
-    return spark.read.parquet(path)
+        return None
+    return newest["path"].rsplit(f"/{marker}/", 1)[0] if newest else None
+
+
+def publish_parquet(df: DataFrame, base: str, overwrite: bool = False) -> DataFrame:
+    """Store a table below ``base`` unless a complete copy is there already; return the stored copy.
+
+    Each build has a folder of its own and counts only once its number of rows is
+    written, so an interrupted one is never read.  ``overwrite`` asks for a new build.
+    """
+    spark = df.sparkSession
+    build = None if overwrite else latest_build(spark, base, "n_rows")
+    if build is None:
+        build = f"{base}/{uuid.uuid4().hex}"
+        df.write.parquet(f"{build}/table")
+        spark.read.parquet(f"{build}/table").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{build}/n_rows")
+    return spark.read.parquet(f"{build}/table")
 
 
 def flatten_json_column(df: DataFrame, col: str, schema: T.StructType, sep: str = "_", keep: Iterable[str] = ()) -> DataFrame:

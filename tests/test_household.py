@@ -86,3 +86,13 @@ def test_iterative_fill_keeps_observed_values(spark, data_root):
     assert ((seen.income_filled - seen.income_fcfa).abs() <= 1e-6 * seen.income_fcfa).all()
     assert out.income_filled.notna().all() and out.hh_size_filled.notna().all()
     assert 1 <= out.n_rounds.iloc[0] <= 10
+
+
+def test_correlations_with_constant_and_empty_columns(spark):
+    data = spark.createDataFrame([(1.0, 5.0, None), (2.0, 5.0, None), (4.0, 5.0, None)], "a double, b double, c double")
+    got = {(r["col_a"], r["col_b"]): (r["n"], r["pearson"], r["spearman"]) for r in jobs.correlations(data, ["a", "b", "c"]).collect()}
+    none = (None, None)
+    assert got == {
+        ("a", "a"): (3, 1, 1), ("a", "b"): (3, *none), ("b", "a"): (3, *none), ("b", "b"): (3, *none), ("c", "c"): (0, *none),
+        ("a", "c"): (0, *none), ("c", "a"): (0, *none), ("b", "c"): (0, *none), ("c", "b"): (0, *none),
+    }

@@ -96,6 +96,7 @@ def test_sample_is_seeded_and_layout_free(spark, data_root):
     a = _rows(jobs.seeded_sample(raw, 0.01, 42))
     b = _rows(jobs.seeded_sample(raw.repartition(13), 0.01, 42))
     assert a == b
+    assert jobs.sample_receipts(spark, data_dir).columns == raw.columns
     n = raw.count()
     assert abs(len(a) - 0.01 * n) <= 4 * (0.01 * 0.99 * n) ** 0.5
 

@@ -11,6 +11,8 @@ CASES = [
     ("weather_rolling_means", sql.WEATHER_ROLLING_MEANS_SQL, ["station_id", "obs_date"]),
     ("weather_seasonal_profile", sql.WEATHER_SEASONAL_PROFILE_SQL, ["station_id", "month"]),
     ("weather_describe", sql.WEATHER_DESCRIBE_SQL, ["column_name"]),
+    ("weather_anomalies", sql.WEATHER_ANOMALIES_SQL, ["station_id", "obs_date"]),
+    ("station_sensor_audit", sql.STATION_SENSOR_AUDIT_SQL, ["station_id", "instrument"]),
     ("station_flatten", sql.STATION_FLATTEN_SQL, ["station_id"]),
 ]
 
@@ -42,3 +44,22 @@ def test_interpolation_small_case(spark):
     for g, e in zip(got, expected):
         assert (g is None and e is None) or abs(g - e) < 1e-12
     assert out["temp_missing"].sum() == 14
+
+
+def test_clean_series_is_stored_once_unless_asked(spark, data_root, tmp_path):
+    publish = lambda **how: jobs.publish_clean_weather(spark, f"{data_root}/odd", str(tmp_path / "clean"), **how)
+    first, again, new = publish(), publish(), publish(overwrite=True)
+    assert first.inputFiles() == again.inputFiles() and not set(first.inputFiles()) & set(new.inputFiles())
+    assert first.count() == new.count() > 0
+    assert publish().inputFiles() == new.inputFiles()
+
+
+def test_instruments_are_counted_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from baobab.functions.arrays import count_in
+
+    rows = [(["barometre", "pluviometre", "pluviometre", None],), (["Pluviometre"],), ([],), (None,)]
+    data = spark.createDataFrame(rows, "sensors array<string>")
+    assert [r["n"] for r in data.select(count_in("sensors", "pluviometre").alias("n")).collect()] == [2, 0, 0, 0]
+    assert data.select(count_in("sensors", F.lit("barometre")).alias("n")).first()["n"] == 1
