@@ -43,3 +43,21 @@ def test_split_and_folds_are_stratified(spark, sf001):
         sizes = g.fold.value_counts()
         assert sizes.max() - sizes.min() <= 1 and len(sizes) == 5
     assert len(split) == len(ex) and split.student_id.is_unique
+
+
+def test_forest_and_search_report_every_setting(spark, sf001):
+    forest = models.exam_random_forest(spark, sf001).toPandas().set_index("name")["value"]
+    assert forest["auc"] > 0.8 and abs(forest.drop(["accuracy", "f1", "auc"]).sum() - 1) < 1e-9
+    found = models.grid_search(spark, sf001).toPandas()
+    assert len(found) == 8 and found.groupby("model")["best"].sum().eq(1).all()
+    assert (found.loc[found["best"], "mean_auc"].to_numpy() == found.groupby("model")["mean_auc"].max()[found.loc[found["best"], "model"]].to_numpy()).all()
+
+
+def test_pass_model_is_saved_with_its_preparation(spark, sf001):
+    report = models.exam_pass_model(spark, sf001).toPandas()
+    assert set(report["stage"]) == {"cv", "test", "reloaded"}
+    again = report[report["stage"] == "reloaded"].iloc[0]
+    first = report[(report["stage"] == "test") & (report["metric"] == "auc") & (report["model"] == again["model"])].iloc[0]
+    assert abs(again["value"] - first["value"]) < 1e-9
+    cv = models.cross_validate_models(spark, sf001).toPandas()
+    assert len(cv) == 9 and (cv["std"] >= 0).all() and cv.set_index(["model", "metric"]).loc[("logistic", "auc"), "mean"] > 0.8
