@@ -17,9 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from baobab.operators.components import connected_components
+from baobab.operators.joins import broadcast_if_small
+from baobab.session import cut_lineage
+
 
 def standardize(df: DataFrame, exprs: dict[str, Column], keep: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Columns centred and divided by the population standard deviation (divisor n)."""
@@ -102,18 +106,23 @@ def best_kmeans(
     return labelled, float(cost), [centres[i] for i in order], assembled
 
 
-def grid_micro_clusters(z: DataFrame, features: Sequence[str], max_clusters: int, width: float = 0.25) -> tuple[DataFrame, float]:
-    """Rows tagged with a micro-cluster: the cell of a regular grid, widened until at most ``max_clusters`` cells are used.
+def micro_clusters(z: DataFrame, features: Sequence[str], count: int, seed: int = 0) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Summarise rows by at most ``count`` small k-means clusters: tagged rows, centres and sizes.
 
-    Each trial is one aggregate counting occupied cells; the final cells'
-    weighted centroids summarise the rows for a local hierarchical merge.
+    The number is the same for every table, so the summary is as fine for a large
+    one as for a small one.  ``micro_cluster`` numbers the clusters by their centres.
     """
-    while True:
-        cell = F.concat_ws(":", *[F.floor(F.col(f) / F.lit(width)).cast("string") for f in features])
-        n = z.select(cell.alias("c")).distinct().count()
-        if n <= max_clusters:
-            return z.withColumn("micro_cluster", cell), width
-        width *= 1.5
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(z)
+    model = KMeans(k=count, seed=seed, featuresCol="_features", predictionCol="_raw", maxIter=20).fit(assembled)
+    order = sorted(range(len(model.clusterCenters())), key=lambda i: tuple(model.clusterCenters()[i]))
+    place = F.array(*[F.lit(order.index(i)) for i in range(len(order))])
+    tagged = model.transform(assembled).withColumn("micro_cluster", place[F.col("_raw")]).drop("_raw", "_features")
+    rows = tagged.groupBy("micro_cluster").agg(F.count(F.lit(1)).alias("w"), *[F.avg(f).alias(f) for f in features]).orderBy("micro_cluster").collect()
+    # A cluster that no row is nearest to has no size; the others move up.
+    if len(rows) < len(order):
+        found = {r["micro_cluster"]: i for i, r in enumerate(rows)}
+        tagged = tagged.withColumn("micro_cluster", F.array(*[F.lit(found.get(i)).cast("int") for i in range(len(order))])[F.col("micro_cluster")])
+    return tagged, np.array([[r[f] for f in features] for r in rows]), np.array([r["w"] for r in rows], dtype=float)
 
 
 def silhouette_tiles(
@@ -256,104 +265,97 @@ def cut_tree(merges: np.ndarray, m: int, k: int) -> np.ndarray:
     return np.array([order.setdefault(r, len(order)) for r in roots])
 
 
+# A cell's points are summarised by the boxes around those in each field of an 8 x 8 grid.
+CELL_FIELDS = 8
+
+
+def _cell_links(eps: float):
+    """Links between a cell and its neighbours, told from the boxes around their core points.
+
+    ``sure``: some box is within ``eps`` of another one as a whole.  Otherwise the
+    pairs of boxes whose points may or may not be that close.
+    """
+    names = ["sure", *(f"{side}{c}" for side in "ab" for c in ("cx", "cy", "fx", "fy"))]
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        own, found = group[group["own"]], []
+        for _, other in group[~group["own"]].groupby(["cx", "cy"]) if len(own) else []:
+            least = most = 0.0
+            for low, high in (("x0", "x1"), ("y0", "y1")):
+                a0, a1, b0, b1 = own[low].to_numpy()[:, None], own[high].to_numpy()[:, None], other[low].to_numpy(), other[high].to_numpy()
+                least = least + np.maximum(0, np.maximum(a0 - b1, b0 - a1)) ** 2
+                most = most + np.maximum(a1 - b0, b1 - a0) ** 2
+            sure = bool((most <= eps * eps).any())
+            pairs = [(0, 0)] if sure else zip(*np.nonzero(least <= eps * eps))
+            cell = ["cx", "cy", "fx", "fy"]
+            found += [(sure, *own[cell].iloc[i], *other[cell].iloc[j]) for i, j in pairs]
+        return pd.DataFrame(found, columns=names).astype({n: "bool" if n == "sure" else "int64" for n in names})
+
+    return run, "sure boolean, " + ", ".join(f"{n} bigint" for n in names[1:])
+
 
 def dbscan_2d(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples: int) -> DataFrame:
     """DBSCAN on two columns: id, cluster (-1 for noise) and is_core.
 
-    Rows are first reduced to distinct points with weights, so the work grows
-    with the number of distinct positions, not with rows.  Points sit in square
-    cells of side eps / sqrt(2); neighbours are at most two cells apart.  Each
-    cell is one task holding its own points and those of the 5 x 5 cells
-    around it, and computes distances with NumPy: first the neighbour weights
-    (core points), then, with core flags known, which neighbouring cells it
-    touches through a core-to-core link and the nearest core cell of each
-    border point.  Pairs are never materialised as rows.  The cell graph
-    (bounded by the value range divided by eps) is resolved locally.
+    Rows are reduced to distinct points with weights, in square cells so small that
+    all points of a cell are neighbours.  A cell with ``min_samples`` rows therefore
+    has only core points, and no distance inside it is ever computed.  The few
+    points of the other cells are joined with the points around them.  Cells are
+    linked by comparing boxes around parts of their core points; single points are
+    compared only where boxes leave it open.  Clusters are the connected cells.
+    Rows without a value in one of the columns are noise.
     """
-    side = eps / 2**0.5
-    spark = df.sparkSession
-    pts = df.groupBy(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py")).agg(
-        F.count(F.lit(1)).cast("double").alias("w")
-    )
-    pts = pts.where(F.col("px").isNotNull() & F.col("py").isNotNull()).select(
-        "*", F.floor(F.col("px") / side).cast("long").alias("cx"), F.floor(F.col("py") / side).cast("long").alias("cy")
-    )
-    offsets = F.array(*[F.array(F.lit(i), F.lit(j)) for i in range(-2, 3) for j in range(-2, 3)])
-
-    def neighbourhoods(frame: DataFrame, extra: list[str]) -> DataFrame:
-        own = frame.select("px", "py", "w", *extra, "cx", "cy", F.col("cx").alias("gx"), F.col("cy").alias("gy"), F.lit(True).alias("own"))
-        around = frame.select("px", "py", "w", *extra, "cx", "cy", F.explode(offsets).alias("o")).select(
-            "px", "py", "w", *extra, "cx", "cy", (F.col("cx") + F.col("o")[0]).alias("gx"), (F.col("cy") + F.col("o")[1]).alias("gy"), F.lit(False).alias("own")
-        )
-        return own.unionByName(around)
-
-    def count_neighbours(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["own"]]
-        if q.empty:
-            return pd.DataFrame({"px": [], "py": [], "n_nb": []}, dtype="float64")
-        r = pdf[~pdf["own"]]
-        qx, rx = q[["px", "py"]].to_numpy(), r[["px", "py"]].to_numpy()
-        d2 = ((qx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
-        n_nb = ((d2 <= eps * eps) * r["w"].to_numpy()[None, :]).sum(axis=1)
-        return pd.DataFrame({"px": q["px"].to_numpy(), "py": q["py"].to_numpy(), "n_nb": n_nb})
-
-    counts = neighbourhoods(pts, []).groupBy("gx", "gy").applyInPandas(count_neighbours, "px double, py double, n_nb double")
-    flagged = pts.join(counts, ["px", "py"]).withColumn("core", F.col("n_nb") >= min_samples)
-    flagged = flagged.persist()
-
-    def links(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["own"]]
-        r = pdf[~pdf["own"] & pdf["core"]]
-        dtypes = {"kind": "object", "px": "float64", "py": "float64", "ax": "int64", "ay": "int64", "bx": "int64", "by": "int64", "d": "float64"}
-        empty = pd.DataFrame({k: pd.Series([], dtype=t) for k, t in dtypes.items()})
-        if q.empty or r.empty:
-            return empty
-        qx, rx = q[["px", "py"]].to_numpy(), r[["px", "py"]].to_numpy()
-        d2 = ((qx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
-        near = d2 <= eps * eps
-        cx0, cy0 = int(q["cx"].iloc[0]), int(q["cy"].iloc[0])
-        out = []
-        qcore = q["core"].to_numpy()
-        if qcore.any():
-            touched = near[qcore].any(axis=0)
-            cells = {(int(a), int(b)) for a, b in zip(r["cx"].to_numpy()[touched], r["cy"].to_numpy()[touched])}
-            for a, b in cells:
-                out.append(("edge", np.nan, np.nan, cx0, cy0, a, b, np.nan))
-        border = ~qcore & near.any(axis=1)
-        for i in np.where(border)[0]:
-            js = np.where(near[i])[0]
-            dd = np.sqrt(d2[i, js])
-            best = js[np.lexsort((r["cy"].to_numpy()[js], r["cx"].to_numpy()[js], dd))[0]]
-            out.append(("border", q["px"].iloc[i], q["py"].iloc[i], cx0, cy0, int(r["cx"].iloc[best]), int(r["cy"].iloc[best]), float(np.sqrt(d2[i, best]))))
-        return pd.DataFrame(out, columns=list(dtypes)).astype(dtypes) if out else empty
-
-    link_schema = "kind string, px double, py double, ax long, ay long, bx long, by long, d double"
-    linked = neighbourhoods(flagged, ["core"]).groupBy("gx", "gy").applyInPandas(links, link_schema).persist()
-    edges = linked.where(F.col("kind") == "edge").select("ax", "ay", "bx", "by").distinct().collect()
-    core_cells = [(r["cx"], r["cy"]) for r in flagged.where("core").select("cx", "cy").distinct().collect()]
-    parent = {c: c for c in core_cells}
-
-    def find(c):
-        while parent[c] != c:
-            parent[c] = parent[parent[c]]
-            c = parent[c]
-        return c
-
-    for e in edges:
-        a, b = find((e["ax"], e["ay"])), find((e["bx"], e["by"]))
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-    roots = sorted({find(c) for c in core_cells})
-    label_of_root = {r: i for i, r in enumerate(roots)}
-    cell_labels = spark.createDataFrame(
-        [(c[0], c[1], label_of_root[find(c)]) for c in core_cells], "cx long, cy long, cluster int"
-    )
-    core_labels = flagged.where("core").join(F.broadcast(cell_labels), ["cx", "cy"]).select("px", "py", "cluster", F.lit(True).alias("is_core"))
-    border = linked.where(F.col("kind") == "border").join(
-        F.broadcast(cell_labels.withColumnRenamed("cx", "bx").withColumnRenamed("cy", "by")), ["bx", "by"]
-    ).select("px", "py", "cluster", F.lit(False).alias("is_core"))
-    labels = core_labels.unionByName(border)
+    side = eps / 2**0.5 * (1 - 1e-12)
+    cell_of = lambda c: F.floor(F.col(c) / side).cast("long")
+    points = df.groupBy(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py")).agg(F.count(F.lit(1)).alias("w"))
+    points = points.where("px IS NOT NULL AND py IS NOT NULL").withColumns({"cx": cell_of("px"), "cy": cell_of("py")})
+    points = cut_lineage(points)
+    totals = points.groupBy("cx", "cy").agg(F.sum("w").alias("total"))
+    points = points.join(broadcast_if_small(totals), ["cx", "cy"])
+    sparse = points.where(F.col("total") < min_samples).select("px", "py", "cx", "cy")
+
+    reach = [(i, j) for i in range(-2, 3) for j in range(-2, 3)]
+    shifts = lambda pairs: F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])).alias("o")
+
+    def met(others: DataFrame) -> DataFrame:
+        """Points of sparse cells with all ``others`` within ``eps``, and their distance."""
+        asking = sparse.select("px", "py", "cx", "cy", shifts(reach)).select("px", "py", (F.col("cx") + F.col("o.i")).alias("cx"), (F.col("cy") + F.col("o.j")).alias("cy"))
+        near = others.select("cx", "cy", F.col("px").alias("qx"), F.col("py").alias("qy"), "w")
+        squared = (F.col("px") - F.col("qx")) ** 2 + (F.col("py") - F.col("qy")) ** 2
+        return asking.join(near, ["cx", "cy"]).withColumn("d2", squared).where(F.col("d2") <= eps * eps)
+
+    crowded = met(points).groupBy("px", "py").agg(F.sum("w").alias("n")).where(F.col("n") >= min_samples).select("px", "py", F.lit(True).alias("crowded"))
+    points = cut_lineage(points.join(crowded, ["px", "py"], "left").withColumn("is_core", (F.col("total") >= min_samples) | F.col("crowded").isNotNull()))
+    core = points.where("is_core")
+
+    field = lambda p, c: F.least(F.floor((F.col(p) - F.col(c) * side) / (side / CELL_FIELDS)), F.lit(CELL_FIELDS - 1)).cast("long")
+    core = core.withColumns({"fx": field("px", "cx"), "fy": field("py", "cy")})
+    edges = [f(p).alias(f"{p[1]}{i}") for p in ("px", "py") for i, f in enumerate((F.min, F.max))]
+    boxes = core.groupBy("cx", "cy", "fx", "fy").agg(*edges)
+    around = boxes.select("*", shifts([o for o in reach if o > (0, 0)]))
+    around = around.select(boxes["*"], (F.col("cx") + F.col("o.i")).alias("gx"), (F.col("cy") + F.col("o.j")).alias("gy"), F.lit(False).alias("own"))
+    grouped = boxes.select("*", F.col("cx").alias("gx"), F.col("cy").alias("gy"), F.lit(True).alias("own")).unionByName(around)
+    compare, schema = _cell_links(eps)
+    links = cut_lineage(grouped.groupBy("gx", "gy").applyInPandas(compare, schema))
+    cells = ["acx", "acy", "bcx", "bcy"]
+    side_points = lambda s: core.select(*[F.col(c).alias(s + c) for c in ("cx", "cy", "fx", "fy", "px", "py")])
+    close = links.where("NOT sure")
+    for s in "ab":
+        close = close.join(side_points(s), [f"{s}{c}" for c in ("cx", "cy", "fx", "fy")])
+    close = close.where((F.col("apx") - F.col("bpx")) ** 2 + (F.col("apy") - F.col("bpy")) ** 2 <= eps * eps)
+    linked = links.where("sure").select(*cells).unionByName(close.select(*cells)).distinct()
+
+    number = lambda cx, cy: F.shiftleft(F.col(cx), 32) + F.col(cy) + F.lit(1 << 31)
+    joined = connected_components(linked.select(number("acx", "acy").alias("a"), number("bcx", "bcy").alias("b")))
+    found = core.select("cx", "cy", number("cx", "cy").alias("node")).distinct().join(joined, "node", "left")
+    found = found.withColumn("component", F.coalesce("component", "node"))
+    names = found.groupBy("component").count().select("component", (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("component")) - 1).alias("cluster"))
+    clusters = broadcast_if_small(cut_lineage(found.join(names, "component").select("cx", "cy", "cluster")))
+
+    # A border point belongs to the cell of its nearest core point.
+    border = met(core).groupBy("px", "py").agg(F.min(F.struct("d2", "cx", "cy")).alias("near")).select("px", "py", "near.cx", "near.cy")
+    border = border.join(points.where("is_core").select("px", "py"), ["px", "py"], "left_anti")
+    labels = points.where("is_core").select("px", "py", "cx", "cy", "is_core").unionByName(border.withColumn("is_core", F.lit(False)))
+    labels = labels.join(clusters, ["cx", "cy"]).select("px", "py", "cluster", "is_core")
     out = df.select(id_col, F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py")).join(labels, ["px", "py"], "left")
-    return out.select(
-        id_col, F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"), F.coalesce("is_core", F.lit(False)).alias("is_core")
-    )
+    return out.select(id_col, F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"), F.coalesce("is_core", F.lit(False)).alias("is_core"))

@@ -72,33 +72,72 @@ def test_kmeans_recovers_planted_segments(spark, sf001):
     assert seg["n"].sum() == 2300
 
 
-def test_dbscan_matches_brute_force(spark, sf001):
-    """Core points, noise and the clusters of core points agree with a direct all-pairs DBSCAN."""
-    pdf, z = _features(spark, sf001)
-    pts = z[:, 2:4]
-    eps, min_samples = 0.3, 10
-    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
-    nb = d <= eps
+def _dbscan(pts, eps, min_samples):
+    """Core points, cluster of each core point, and border points, by comparing all pairs."""
+    nb = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2)) <= eps
     core = nb.sum(axis=1) >= min_samples
     label = -np.ones(len(pts), dtype=int)
-    current = 0
     for i in np.where(core)[0]:
-        if label[i] != -1:
-            continue
-        stack = [i]
-        label[i] = current
+        stack = [i] if label[i] == -1 else []
         while stack:
             j = stack.pop()
-            for q in np.where(nb[j] & core)[0]:
-                if label[q] == -1:
-                    label[q] = current
-                    stack.append(q)
-        current += 1
-    border = ~core & (nb & core[None, :]).any(axis=1)
-    got = jobs.dbscan(spark, sf001, eps, min_samples).toPandas().set_index("account_id").loc[pdf.account_id]
+            if label[j] == -1:
+                label[j] = i
+                stack.extend(np.where(nb[j] & core & (label == -1))[0])
+    return core, label, ~core & (nb & core[None, :]).any(axis=1), nb
+
+
+def _assert_same_clusters(got, pts, eps, min_samples):
+    core, label, border, nb = _dbscan(pts, eps, min_samples)
+    clusters = got.cluster.to_numpy()
     assert (got.is_core.to_numpy() == core).all()
-    assert ((got.cluster.to_numpy() == -1) == (~core & ~border)).all()
+    assert ((clusters == -1) == (~core & ~border)).all()
     pairs = {}
-    for g, e in zip(got.cluster.to_numpy()[core], label[core]):
+    for g, e in zip(clusters[core], label[core]):
         assert pairs.setdefault(g, e) == e
     assert len(set(pairs.values())) == len(pairs)
+    for i in np.where(border)[0]:
+        assert pairs[clusters[i]] in label[nb[i] & core]
+
+
+def test_dbscan_matches_brute_force(spark, sf001):
+    """Core points, noise and the clusters of core points agree with a direct all-pairs DBSCAN."""
+    pdf, z = _features(spark, sf001)
+    got = jobs.dbscan(spark, sf001, 0.3, 10).toPandas().set_index("account_id").loc[pdf.account_id]
+    _assert_same_clusters(got, z[:, 2:4], 0.3, 10)
+
+
+@pytest.mark.parametrize("eps", [0.05, 0.2])
+def test_dbscan_with_dense_cells_rings_and_copies(spark, eps):
+    from baobab.operators.clustering import dbscan_2d
+
+    draw = np.random.default_rng(2)
+    angle = draw.random(500) * 6.3
+    ring = np.column_stack([np.cos(angle), np.sin(angle)]) * (1 + 0.02 * draw.normal(size=(500, 1)))
+    pts = np.vstack([draw.normal(size=(600, 2)) * 0.08, ring, draw.normal(size=(200, 2)) * 2, np.full((40, 2), -3.0)]).round(3)
+    data = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)] + [(9999, None, 1.0)], "id int, x double, y double")
+    got = dbscan_2d(data, "id", "x", "y", eps, 8).toPandas().sort_values("id")
+    assert got.iloc[-1].cluster == -1
+    _assert_same_clusters(got.iloc[:-1], pts, eps, 8)
+
+
+def test_ward_agrees_with_the_segments_at_every_size(spark, data_root):
+    from baobab.operators.clustering import adjusted_rand_index
+    from baobab.sources.tables import wallet_accounts
+
+    found = []
+    for folder in ("sf0.01", "sf0.1"):
+        labels = jobs.ward_clustering(spark, f"{data_root}/{folder}").join(wallet_accounts(spark, f"{data_root}/{folder}"), "account_id")
+        found.append(adjusted_rand_index(labels, "cluster", "true_segment").first()["ari"])
+    assert min(found) > 0.9 and abs(found[0] - found[1]) < 0.05, found
+    merges = jobs.ward_merge_table(spark, f"{data_root}/sf0.01").toPandas()
+    assert len(merges) == 299 and merges["size"].iloc[-1] == 2300
+
+
+def test_segment_migration_counts_every_account_once(spark, sf001):
+    moves = jobs.segment_migration(spark, sf001).toPandas()
+    accounts = jobs.read_table(spark, sf001, "wallet_snapshots").select("account_no").distinct().count()
+    assert moves["n_accounts"].sum() == accounts and np.allclose(moves.groupby("from_segment", dropna=False)["share"].sum(), 1)
+    assert not (moves["from_segment"].isna() & moves["to_segment"].isna()).any()
+    stayed = moves[moves["from_segment"] == moves["to_segment"]]["n_accounts"].sum()
+    assert stayed > 0.5 * moves.dropna()["n_accounts"].sum()
