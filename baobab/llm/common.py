@@ -20,6 +20,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def whole_rows(documents: DataFrame, **keys: Column) -> DataFrame:
+    """Each row as one column ``row``, beside the given keys: no name of a user's column can clash with them.
+
+    ``select("row.*")`` gives the rows back.
+    """
+    return documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), *[k.alias(n) for n, k in keys.items()])
+
+
 def corpus_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

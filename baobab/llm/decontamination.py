@@ -154,9 +154,15 @@ def n_hit_words() -> F.Column:
     return F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """All columns but ``text`` named by their place, so that none has the name of a column to add."""
+    return documents.toDF(*(c if c == "text" else f"column_{i}" for i, c in enumerate(documents.columns)))
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The documents that hold no benchmark passage, unchanged."""
-    return find_passages(documents, benchmark, **settings).where(F.size("hit_spans") == 0).select(*documents.columns)
+    rows = _numbered(documents)
+    return find_passages(rows, benchmark, **settings).where(F.size("hit_spans") == 0).select(*rows.columns).toDF(*documents.columns)
 
 
 def cut_passages(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -165,7 +171,8 @@ def cut_passages(documents: DataFrame, benchmark: DataFrame, **settings) -> Data
     A cut reaches from the first to the last character of a covered word range.
     Other text, its punctuation and white space stay as they are.
     """
-    found = find_passages(documents, benchmark, **settings)
+    rows = _numbered(documents)
+    found = find_passages(rows, benchmark, **settings)
     word = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]"
     # Pieces of a text: each word with what separates it from the next one; the first piece is what precedes all words.
     lead = F.regexp_extract("text", f"(?i)^[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]*", 0)
@@ -175,4 +182,4 @@ def cut_passages(documents: DataFrame, benchmark: DataFrame, **settings) -> Data
     last = lambda i: F.exists("hit_spans", lambda s: i == s["end"] - 1)
     kept = F.transform(pieces, lambda p, i: F.when(last(i), tail(p)).when(inside(i), F.lit("")).otherwise(p))
     cut = F.when(F.size("hit_spans") > 0, F.concat(lead, F.array_join(kept, ""))).otherwise(F.col("text"))
-    return found.withColumn("text", cut).select(*documents.columns)
+    return found.withColumn("text", cut).select(*rows.columns).toDF(*documents.columns)

@@ -7,12 +7,14 @@ the new digests are shuffled, never the index or the texts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baobab.llm.common import text_or_empty
+from baobab.llm.common import text_or_empty, whole_rows
 from baobab.session import cut_lineage
 
+
 def text_digest(column: str = "text") -> F.Column:
     """SHA-256 (hex) of a text in which each run of ASCII white space is one space."""
     return F.sha2(F.regexp_replace(text_or_empty(column), "[\\x20\\x09-\\x0D]+", " "), 256)
@@ -21,10 +23,15 @@ def text_digest(column: str = "text") -> F.Column:
 def open_index(spark: SparkSession, name: str, folder: str, buckets: int | None = None) -> str:
     """Create the index table, or attach the one stored in ``folder``; returns its name.
 
-    An index keeps its number of buckets: by default the session's number of
-    shuffle partitions, so that new digests are dealt out alike.
+    An index keeps the number of buckets it was made with, which is stored beside
+    it: by default the session's number of shuffle partitions, so that new digests
+    are dealt out alike.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        buckets = spark.read.parquet(f"{folder}-buckets").first()["buckets"]
+    except AnalysisException:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{folder}-buckets")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{folder}'"
@@ -68,7 +75,7 @@ def find_copies(documents: DataFrame, index: str | None = None) -> DataFrame:
 
 def drop_copies(documents: DataFrame, index: str | None = None) -> DataFrame:
     """One whole row of each distinct text; with an index, only of texts that it holds from no other document."""
-    keys = find_copies(documents, index).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    rows = documents.withColumn("_digest", text_digest()).withColumn("_id", F.col("doc_id"))
-    same = rows["_id"].eqNullSafe(keys["_id"]) & (rows["_digest"] == keys["_digest"])
-    return rows.join(keys, same, "left_semi").dropDuplicates(["_id", "_digest"]).select(*documents.columns)
+    keys = find_copies(documents, index).where("kept").select("doc_id", "text_sha256")
+    rows = whole_rows(documents, id=F.col("doc_id"), digest=text_digest())
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
+    return rows.join(keys, same, "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

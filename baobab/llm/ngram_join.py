@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baobab.llm.common import slices, text_or_empty
+from baobab.llm.common import slices, text_or_empty, whole_rows
 from baobab.llm.decontamination import words_of
 from baobab.llm.word_hashes import run_hashes, word_hashes
 from baobab.operators.components import connected_components
@@ -197,5 +197,5 @@ def drop_similar(documents: DataFrame, **settings) -> DataFrame:
     """
     found = similar_documents(documents, **settings, with_text_hash=True).where("doc_id != class_id")
     dropped = cut_lineage(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    rows = documents.withColumn("_id", F.col("doc_id")).withColumn("_hash", text_hash())
-    return rows.join(broadcast_if_small(dropped), ["_id", "_hash"], "left_anti").select(*documents.columns)
+    rows = whole_rows(documents, _id=F.col("doc_id"), _hash=text_hash())
+    return rows.join(broadcast_if_small(dropped), ["_id", "_hash"], "left_anti").select("row.*")

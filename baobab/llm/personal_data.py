@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -127,23 +128,21 @@ class SpanModel:
     def __init__(self):
         self.weights: dict[str, dict[str, float]] = {}
 
-    def _candidates(self, text: str, region: Sequence[tuple[int, int]]) -> dict[tuple[int, int], tuple[list[str], dict[str, float]]]:
-        """Features and the score as each kind of every run of tokens."""
-        out = {}
-        for i in range(len(region)):
-            for j in range(i + 1, min(i + SPAN_TOKENS, len(region)) + 1):
-                names = _features(text, region[i][0], region[j - 1][1], j - i)
-                out[i, j] = names, {k: sum(self.weights.get(n, {}).get(k, 0.0) for n in names) for k in KINDS}
-        return out
+    def _candidate(self, text: str, region: Sequence[tuple[int, int]], i: int, j: int) -> tuple[list[str], dict[str, float]]:
+        """Features of the run of tokens from ``i`` to ``j``, and its score as each kind."""
+        names = _features(text, region[i][0], region[j - 1][1], j - i)
+        return names, {k: sum(self.weights.get(n, {}).get(k, 0.0) for n in names) for k in KINDS}
 
     def decode(self, text: str, region: Sequence[tuple[int, int]]) -> list[Span]:
-        """The spans with the highest total score."""
-        candidates = self._candidates(text, region)
+        """The spans with the highest total score.
+
+        Scores are made as they are needed, so a long region takes no more memory than its tokens.
+        """
         best: list[tuple[float, int, str]] = [(0.0, 0, "")]
         for j in range(1, len(region) + 1):
             options = [(best[j - 1][0], j - 1, "")]
             for i in range(max(0, j - SPAN_TOKENS), j):
-                options += [(best[i][0] + score, i, kind) for kind, score in candidates[i, j][1].items()]
+                options += [(best[i][0] + score, i, kind) for kind, score in self._candidate(text, region, i, j)[1].items()]
             best.append(max(options))
         found, j = [], len(region)
         while j:
@@ -159,7 +158,8 @@ class SpanModel:
         for _ in range(rounds):
             for text, spans in examples:
                 for region in _regions(text):
-                    candidates, n = self._candidates(text, region), len(region)
+                    n = len(region)
+                    candidates = {(i, j): self._candidate(text, region, i, j) for i in range(n) for j in range(i + 1, min(i + SPAN_TOKENS, n) + 1)}
                     ahead, behind = [0.0] + [-math.inf] * n, [-math.inf] * n + [0.0]
                     steps = [(i, i + 1, "", 0.0) for i in range(n)] + [(i, j, k, s) for (i, j), (_, scores) in candidates.items() for k, s in scores.items()]
                     for i, j, _, s in sorted(steps, key=lambda x: x[1]):
@@ -251,15 +251,32 @@ def learn_model(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SpanMo
     return model
 
 
+def _overlap_test(spans: Sequence[Span]):
+    """A function that tells whether a range overlaps one of the spans."""
+    starts, ends = [], []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def overlaps(start: int, end: int) -> bool:
+        i = bisect_right(ends, start)
+        return i < len(starts) and starts[i] < end
+
+    return overlaps
+
+
 def all_spans(model: SpanModel, text: str, known: Sequence[Span]) -> list[Span]:
     """The known spans and those that the model adds beside them, by kind and place."""
-    added = []
+    added, taken = [], _overlap_test(known)
     if model.weights:
         for region in _regions(text):
-            free = [t for t in region if not any(a < t[1] and t[0] < b for _, a, b in known)]
+            free = [t for t in region if not taken(*t)]
             if free:
                 added += model.decode(text, free)
-    added = [s for s in added if s[1] < s[2] and not any(a < s[2] and s[1] < b for _, a, b in known)]
+    added = [s for s in added if s[1] < s[2] and not taken(s[1], s[2])]
     return sorted([*known, *added], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -22,6 +22,8 @@ HEX = "[0-9a-f]{24,}+"
 _KEY = "[A-Za-z0-9+/_=-]"
 CANDIDATE = f"(?<!{_KEY}){_KEY}{{20,}}+"
 WINDOW = 20
+# Longer strings are examined in pieces of about this length.
+PIECE = 240
 # Bits a character that 99.8 % of random windows reach, by the characters a string is made of; first match counts.
 CLASS_BITS = (
     ("^[0-9a-fA-F]+$", 2.75),
@@ -71,9 +73,32 @@ def find_all(text: Column, pattern: str, kind_no: int, kind: str, keep=None, gro
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
-def window_entropy(string: Column, window: int = WINDOW) -> Column:
+def window_entropy(string: Column, window: int = WINDOW, enough: float | Column = math.inf) -> Column:
     """Highest Shannon entropy (bits a character) of the windows of a string; 0 for a shorter one.
 
+    Once a piece of the string reaches ``enough`` bits, the rest isn't examined.
+
+    Finding a character takes time in proportion to its place.  A long string is
+    therefore cut into pieces, each of which begins with the end of the one before,
+    so that no window is lost.
+    """
+
+    def examine(state: Column, piece: Column) -> Column:
+        whole = F.concat(F.right(state["before"], F.lit(window - 1)), piece)
+        # Bound to a name by way of an array, or else the piece would be put together again for every character.
+        bits = F.transform(F.array(whole), lambda w: _piece_entropy(w, window))[0]
+        best = F.when(state["best"] >= state["enough"], state["best"]).otherwise(F.greatest(state["best"], bits))
+        return F.struct(piece.alias("before"), best.alias("best"), state["enough"].alias("enough"))
+
+    enough = enough if isinstance(enough, Column) else F.lit(enough)
+    start = F.struct(F.lit("").alias("before"), F.lit(0.0).alias("best"), enough.cast("double").alias("enough"))
+    pieces = F.regexp_extract_all(string, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.aggregate(pieces, start, examine, lambda s: s["best"])
+
+
+def _piece_entropy(string: Column, window: int) -> Column:
+    """Highest entropy of the windows of a short string.
+
     As the window moves on, only the counts of the character that enters and of the
     one that leaves change, and with them the sum of n log n over all characters.
     """
@@ -101,7 +126,7 @@ def looks_random(string: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     needed = F.coalesce(*[F.when(string.rlike(pattern), bits) for pattern, bits in CLASS_BITS])
     pairs = F.regexp_count(F.lower(string), F.lit(f"(?={COMMON_PAIRS})"))
     wordless = string.rlike(PART) & (pairs < PAIR_SHARE * (F.length(string) - 1))
-    return ~harmless & wordless & (window_entropy(string) >= needed)
+    return ~harmless & wordless & (window_entropy(string, enough=needed) >= needed)
 
 
 def scan_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:

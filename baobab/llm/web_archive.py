@@ -23,11 +23,11 @@ DERIVED = "record_id string, warc_type string, refers_to string, headers map<str
 _VERSION = "WARC/1.0\r\n"
 # Headers of a response that its derived records keep.
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID")
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>", re.S | re.I)
+_UNSEEN = re.compile(r"<!--|<(script|style|head|noscript|template)\b", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*\blang=[\"']?([A-Za-z-]+)", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
+_ROOT, _LANGUAGE = re.compile(r"<html\b[^>]*", re.I), re.compile(r"\blang=[\"']?([A-Za-z-]+)", re.I)
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 
@@ -35,9 +35,42 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def _seen(page: str) -> str:
+    """A page without comments, scripts and other hidden parts; those that are never closed stay.
+
+    The page is read once: where one kind of part has no end, later ones have none either.
+    """
+    kept, at, unclosed, found = [], 0, set(), _UNSEEN.search(page)
+    while found:
+        kind = (found[1] or "!").lower()
+        end = None
+        if kind not in unclosed:
+            closing = "-->" if kind == "!" else rf"</{kind}\s*>"
+            end = re.compile(closing, re.I).search(page, found.end())
+        if end:
+            kept += [page[at : found.start()], " "]
+            at = end.end()
+        else:
+            unclosed.add(kind)
+        found = _UNSEEN.search(page, at if end else found.end())
+    return "".join([*kept, page[at:]])
+
+
+def _title(page: str) -> str:
+    start = _TITLE.search(page[: page.rfind(">") + 1])
+    end = start and _TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else ""
+
+
+def _language(page: str) -> str:
+    return next((m[1] for root in _ROOT.finditer(page) if (m := _LANGUAGE.search(root[0]))), "")
+
+
 def plain_text(page: str) -> str:
     """The text of an HTML page: one line for each block of text, without empty lines."""
-    text = _TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", _UNSEEN.sub(" ", page))))
+    text = re.sub(r"\s+", " ", _seen(page))
+    closed = text.rfind(">") + 1  # no tag ends after it
+    text = _TAG.sub("", _BREAK.sub("\n", text[:closed])) + text[closed:]
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -69,12 +102,11 @@ def _derive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             refers_to = source.get("WARC-Record-ID") or ""
             content_type = fields.get("content-type", "")
             page = _decoded(body, content_type) if "html" in content_type.lower() else None
-            title, language = (p.search(page or "") for p in (_TITLE, _LANGUAGE))
             about = {
                 "fetchStatus": status,
                 "contentType": content_type,
-                "title": " ".join(html.unescape(title[1]).split()) if title else "",
-                "language": language[1] if language else "",
+                "title": _title(page or ""),
+                "language": _language(page or ""),
                 "sourceContentLength": str(len(body)),
                 "sourcePayloadDigest": source.get("WARC-Payload-Digest") or digest(body),
                 "sourceBlockDigest": source.get("WARC-Block-Digest") or digest(block or b""),

@@ -46,3 +46,18 @@ def test_stored_index_is_attached_again(spark, make_documents, index, tmp_path):
 
 def test_empty_table(make_documents, index):
     assert find_copies(make_documents([]), index).collect() == []
+
+
+def test_index_keeps_its_buckets_under_other_settings(spark, make_documents, tmp_path):
+    folder, texts = str(tmp_path / "index"), [(i, f"text {i}") for i in range(200)]
+    find_copies(make_documents(texts), open_index(spark, f"first_{uuid.uuid4().hex}", folder, 5))
+    settings = {"spark.sql.shuffle.partitions": "11", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        again = open_index(spark, f"later_{uuid.uuid4().hex}", folder)
+        assert find_copies(make_documents([(i + 1000, t) for i, t in texts]), again).where("kept").count() == 0
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from collections import Counter
 
 from baobab.llm.personal_data import KINDS, SpanModel, all_spans, find_personal_data, learn_model, luhn, redact, standard_spans, training_examples
@@ -63,3 +64,16 @@ def test_redaction_and_tables_without_data(spark, make_documents):
     rows = make_documents([(1, "to a.b@c.example, +1 (663) 555-7297!"), (2, None), (3, "none")])
     found = redact(find_personal_data(rows, learn_model(make_documents([]))))
     assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: "to [email], [phone]!", 2: None, 3: "none"}
+
+
+def test_long_runs_of_numbers_take_little_memory():
+    model = SpanModel()
+    model.fit(training_examples("call +49 (663) 555-7297 or write to jane99@mail.example now") * 20)
+    text = "12 34 a@b.example " * 3_000
+    tracemalloc.start()
+    try:
+        spans = all_spans(model, text, standard_spans(text))
+        assert tracemalloc.get_traced_memory()[1] < 12 << 20
+    finally:
+        tracemalloc.stop()
+    assert sum(kind == "email" for kind, *_ in spans) == 3_000

@@ -1,4 +1,6 @@
-from baobab.llm.web_archive import RECORD, derive_records, digest, plain_text, read_archive, write_archive
+import time
+
+from baobab.llm.web_archive import RECORD, _language, _title, derive_records, digest, plain_text, read_archive, write_archive
 
 # A made-up page for the test.
 PAGE = '<html lang="fr"><head><title>A &amp; B</title><style>p{}</style></head><body><!-- x --><p>One <b>two</b></p><script>var a="</p>";</script><div>3 &lt; 4<br>five</div></body></html>'
@@ -46,3 +48,12 @@ def test_archives_are_written_and_read_again(spark, tmp_path):
 
 def test_empty_table(spark):
     assert derive_records(spark.createDataFrame([], RECORD)).collect() == []
+
+
+def test_parts_without_an_end_stay_and_take_no_time():
+    assert plain_text("a<!-- b --> c<script>d</SCRIPT >e <!-- f <style>g</style> h") == "a c e <!-- f h"
+    started = time.monotonic()
+    for part in ("<!-- ", "<script> ", "<a ", "<title> ", "<html ", "<div "):
+        page = part * (1_000_000 // len(part))
+        assert plain_text(page) is not None and _title(page) == "" and _language(page) == ""
+    assert time.monotonic() - started < 30
