@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 from baobab.functions import distributions as D
 
 
+def linear(exprs: Sequence[Column], coef: Sequence[float]) -> Column:
+    """Sum of the expressions, each times its coefficient."""
+    total = F.lit(0.0)
+    for e, b in zip(exprs, coef):
+        total = total + e * F.lit(float(b))
+    return total
+
+
 @dataclass
 class LinearFit:
     terms: list[str]
@@ -28,12 +36,16 @@ class LinearFit:
     r2: float
     adj_r2: float
     n: int
+    inverse: np.ndarray  # of X'X
+    sigma2: float
 
-    def predict(self) -> Column:
-        acc = F.lit(0.0)
-        for e, b in zip(self.exprs, self.coef):
-            acc = acc + e * F.lit(float(b))
-        return acc
+    def predict(self, coef: np.ndarray | None = None) -> Column:
+        return linear(self.exprs, self.coef if coef is None else coef)
+
+    def draw(self, random: np.random.Generator) -> tuple[np.ndarray, float]:
+        """Coefficients and residual spread as likely as the data make them, not the estimates themselves."""
+        sigma = float(np.sqrt(self.sigma2 * self.df_resid / random.chisquare(self.df_resid)))
+        return random.multivariate_normal(self.coef, sigma**2 * self.inverse, method="eigh"), sigma
 
 
 def design(
@@ -79,7 +91,7 @@ def fit_ols(df: DataFrame, y: Column, numeric: Sequence[str], categorical: Seque
     se = np.sqrt(np.maximum(np.diag(inv) * sigma2, 0.0))
     r2 = 1.0 - ssr / sst if sst > 0 else float("nan")
     adj = 1.0 - (1.0 - r2) * (n - 1) / df_resid if df_resid > 0 else float("nan")
-    return LinearFit(terms, exprs, beta, se, df_resid, r2, adj, n)
+    return LinearFit(terms, exprs, beta, se, df_resid, r2, adj, n, inv, sigma2)
 
 
 def coefficient_table(spark: SparkSession, fit: LinearFit, level: float = 0.95) -> DataFrame:
@@ -108,6 +120,67 @@ def coefficient_table(spark: SparkSession, fit: LinearFit, level: float = 0.95)
     return spark.createDataFrame(rows, schema)
 
 
+@dataclass
+class QuantileFit:
+    terms: list[str]
+    coef: np.ndarray
+    n: int
+    mean_loss: float
+
+
+def fit_quantile(
+    df: DataFrame, y: Column, numeric: Sequence[str], categorical: Sequence[str] = (), quantile: float = 0.5, gap: float = 2e-5
+) -> QuantileFit:
+    """Linear model of a conditional quantile, within a share ``gap`` of the least possible loss.
+
+    The loss has a kink at 0, so it is rounded off there and minimised by Newton
+    steps, each one aggregate over the rows; then the rounding is narrowed.  At a
+    minimum of the rounded loss, its slopes are a solution of the dual problem, whose
+    value no coefficients can get below.  That bound tells when to stop.
+    ``mean_loss`` is the mean of 2 * (quantile or 1 - quantile) * |residual|: for the
+    median, the mean absolute residual.
+    """
+    start = fit_ols(df, y, numeric, categorical)
+    p, coef = len(start.terms), start.coef.copy()
+    rows = df.select(y.alias("_y"), *[e.alias(f"_x{i}") for i, e in enumerate(start.exprs)]).persist()
+    xs, tilt = [F.col(f"_x{i}") for i in range(p)], 2 * quantile - 1
+
+    def state(coef: np.ndarray, width: float) -> dict:
+        """Loss, rounded loss, the dual bound, slope and curvature at ``coef``."""
+        r = F.col("_y") - linear(xs, coef)
+        s = F.sqrt(r * r + F.lit(width * width))
+        slope, bend = r / s + F.lit(tilt), F.lit(width * width) / (s * s * s)
+        sums = {"loss": F.abs(r) + tilt * r, "rounded": s + tilt * r, "bound": slope * r}
+        sums |= {f"g{i}": slope * xs[i] for i in range(p)} | {f"h{i}_{j}": bend * xs[i] * xs[j] for i in range(p) for j in range(i, p)}
+        found = rows.agg(*[F.sum(c).alias(k) for k, c in sums.items()]).first().asDict()
+        h = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                h[i, j] = h[j, i] = found[f"h{i}_{j}"]
+        return found | {"slope": np.array([found[f"g{i}"] for i in range(p)]), "bend": h}
+
+    width = max(float(np.sqrt(start.sigma2)), 1e-12) if start.df_resid > 0 else 1e-12
+    now = state(coef, width)
+    best = now["loss"], coef
+    for _ in range(200):
+        step = np.linalg.pinv(now["bend"], hermitian=True) @ now["slope"]
+        gain = float(step @ now["slope"])
+        if gain <= gap * now["loss"] / 4:
+            if now["loss"] - now["bound"] <= gap * now["loss"] / 2 or width < 1e-12:
+                break
+            width /= 4
+            now = state(coef, width)
+            continue
+        size, after = 1.0, state(coef + step, width)
+        while after["rounded"] > now["rounded"] - 1e-4 * size * gain and size > 1e-6:
+            size /= 4
+            after = state(coef + size * step, width)
+        coef, now = coef + size * step, after
+        best = min(best, (now["loss"], coef), key=lambda b: b[0])
+    rows.unpersist()
+    return QuantileFit(start.terms, best[1], start.n, best[0] / start.n)
+
+
 def fit_logistic_l2(
     df: DataFrame, label: Column, exprs: list[Column], C: float = 1.0, max_iter: int = 50, tol: float = 1e-10
 ) -> np.ndarray:

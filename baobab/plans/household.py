@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from baobab.operators.ordering import average_rank, value_counts_with_prefix
 from baobab.operators.outliers import iqr_fences, outside
-from baobab.operators.regression import coefficient_table, fit_ols
+from baobab.operators.regression import coefficient_table, fit_ols, fit_quantile
 from baobab.sources.tables import household_survey
 
 NUMERIC = ("hh_size", "head_age", "income_fcfa", "spending_fcfa")
@@ -615,6 +615,14 @@ def income_spending_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(spark, fit)
 
 
+def income_quantile_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median regression of log income on household size, area and education, robust to very high incomes."""
+    s = _survey(spark, data_dir).where((F.col("income_fcfa") > 0) & F.col("hh_size").isNotNull())
+    fit = fit_quantile(s, F.log("income_fcfa"), ["hh_size"], ["area", "head_education"])
+    rows = [(term, float(b), fit.n, float(fit.mean_loss)) for term, b in zip(fit.terms, fit.coef)]
+    return spark.createDataFrame(rows, "term string, coef double, n bigint, mean_abs_residual double")
+
+
 # --------------------------------------------------------------------------- model-based imputation
 
 
@@ -715,32 +723,38 @@ def impute_compare(spark: SparkSession, data_dir: str, hide_share: float = 0.1,
     )
 
 
-def impute_multiple(spark: SparkSession, data_dir: str, m: int = 5, seed: int = 0) -> DataFrame:
-    """m stochastic regression imputations of log income, the mean income pooled by Rubin's rules.
+def pooled_mean(
+    df: DataFrame, key: str, value: str, numeric: Sequence[str], categorical: Sequence[str] = (), m: int = 5, seed: int = 0, logs: bool = False
+) -> DataFrame:
+    """Mean of ``value`` over ``m`` random imputations of its missing cells, pooled by Rubin's rules.
 
-    Each replicate fills a missing log income with the regression prediction
-    (log spending, area, education) plus normal noise of the residual spread,
-    drawn from a seeded hash of (household, replicate).
+    Each imputation draws its own regression coefficients and residual spread from
+    what the known rows leave open, and then a value for each missing cell from a
+    seeded hash of its key.  With ``logs`` the model is one of the value's logarithm.
     """
     from baobab.functions.distributions import norm_ppf_expr
 
-    s = _survey(spark, data_dir).where(F.col("spending_fcfa") > 0).withColumn("log_spending", F.log("spending_fcfa"))
-    obs = s.where(F.col("income_fcfa") > 0)
-    fit = fit_ols(obs, F.log("income_fcfa"), ["log_spending"], ["area", "head_education"])
-    resid_sd = float((1 - fit.r2) ** 0.5) * obs.agg(F.stddev_samp(F.log("income_fcfa"))).first()[0] * (
-        (fit.n - 1) / max(fit.df_resid, 1)
-    ) ** 0.5
-    reps = s.select("household_id", "income_fcfa", fit.predict().alias("_pred"), F.explode(F.sequence(F.lit(1), F.lit(m))).alias("replicate"))
-    u = _hash_unit(F.concat_ws(":", "household_id", "replicate"), seed)
-    draw = F.exp(F.col("_pred") + F.lit(resid_sd) * norm_ppf_expr(F.least(F.greatest(u, F.lit(1e-12)), F.lit(1 - 1e-12))))
-    filled = reps.withColumn("y", F.coalesce(F.col("income_fcfa"), draw))
+    target = F.log(value) if logs else F.col(value).cast("double")
+    fit = fit_ols(df.where(F.col(value).isNotNull() & (F.col(value) > 0 if logs else F.lit(True))), target, numeric, categorical)
+    draws = [fit.draw(np.random.default_rng([seed, i])) for i in range(1, m + 1)]
+    each = F.array(*[F.struct(F.lit(i + 1).alias("i"), fit.predict(c).alias("mean"), F.lit(s).alias("spread")) for i, (c, s) in enumerate(draws)])
+    reps = df.select(key, F.col(value).cast("double").alias("known"), F.explode(each).alias("d"))
+    u = _hash_unit(F.concat_ws(":", F.col(key), F.col("d.i")), seed)
+    drawn = F.col("d.mean") + F.col("d.spread") * norm_ppf_expr(F.least(F.greatest(u, F.lit(1e-12)), F.lit(1 - 1e-12)))
+    filled = reps.select(F.col("d.i").alias("replicate"), F.coalesce("known", F.exp(drawn) if logs else drawn).alias("y"))
     per = filled.groupBy("replicate").agg(F.avg("y").alias("q"), (F.var_samp("y") / F.count("y")).alias("u"))
     pooled = per.agg(
         F.count(F.lit(1)).alias("m"), F.avg("q").alias("estimate"), F.avg("u").alias("within"), F.var_samp("q").alias("between")
     )
     total = F.col("within") + (1 + 1 / F.col("m")) * F.col("between")
-    dof = (F.col("m") - 1) * F.pow(1 + F.col("within") / ((1 + 1 / F.col("m")) * F.col("between")), 2)
+    dof = (F.col("m") - 1) * F.pow(1 + F.try_divide(F.col("within"), (1 + 1 / F.col("m")) * F.col("between")), 2)
     return pooled.select(
         F.col("m").cast("int").alias("m"), "estimate", "within", "between", total.alias("total"),
         F.sqrt(total).alias("se"), dof.alias("df"),
     )
+
+
+def impute_multiple(spark: SparkSession, data_dir: str, m: int = 5, seed: int = 0) -> DataFrame:
+    """Mean income over m random imputations of missing incomes (by spending, area and education), pooled by Rubin's rules."""
+    s = _survey(spark, data_dir).withColumn("log_spending", F.log1p(F.greatest("spending_fcfa", F.lit(0.0))))
+    return pooled_mean(s, "household_id", "income_fcfa", ["log_spending"], ["area", "head_education"], m, seed, logs=True)

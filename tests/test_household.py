@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from baobab.plans import household as jobs
@@ -40,7 +41,6 @@ def test_matches_reference_sql(spark, data_root, folder, name, query, keys):
 
 def test_power_transform_maximises_likelihood(spark, data_root):
     """The fitted lambda beats its neighbours on the Yeo-Johnson log-likelihood (brute-force check)."""
-    import numpy as np
 
     data_dir = f"{data_root}/sf0.01"
     out = jobs.power_transform(spark, data_dir).toPandas()
@@ -58,7 +58,6 @@ def test_power_transform_maximises_likelihood(spark, data_root):
 
 def test_knn_fill_matches_brute_force(spark, data_root):
     """Exact 10-nearest mean of log income on the standardised features, compared with a full scan."""
-    import numpy as np
 
     data_dir = f"{data_root}/sf0.01"
     s = jobs.household_survey(spark, data_dir)
@@ -96,3 +95,47 @@ def test_correlations_with_constant_and_empty_columns(spark):
         ("a", "a"): (3, 1, 1), ("a", "b"): (3, *none), ("b", "a"): (3, *none), ("b", "b"): (3, *none), ("c", "c"): (0, *none),
         ("a", "c"): (0, *none), ("c", "a"): (0, *none), ("b", "c"): (0, *none), ("c", "b"): (0, *none),
     }
+
+
+def test_median_regression_of_a_saturated_model_gives_group_medians(spark):
+    from pyspark.sql import functions as F
+
+    from baobab.operators.regression import fit_quantile
+
+    draw = np.random.default_rng(4)
+    groups = {"a": draw.lognormal(0, 2, 301), "b": draw.lognormal(1, 2, 201), "c": draw.lognormal(2, 1, 101)}
+    data = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, y double")
+    for q in (0.5, 0.9):
+        fit = fit_quantile(data, F.col("y"), [], ["g"], quantile=q)
+        loss = lambda centre: sum((2 * np.where(v > c, q, 1 - q) * np.abs(v - c)).sum() for v, c in zip(groups.values(), centre)) / 603
+        least = loss([np.quantile(v, q, method="inverted_cdf") for v in groups.values()])
+        assert fit.terms == ["Intercept", "g[T.b]", "g[T.c]"] and fit.n == 603
+        assert fit.mean_loss == pytest.approx(loss([fit.coef[0], fit.coef[0] + fit.coef[1], fit.coef[0] + fit.coef[2]]))
+        assert least * (1 - 1e-9) <= fit.mean_loss <= least * 1.0001
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_median_regression_of_income_has_no_better_neighbour(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = jobs.income_quantile_regression(spark, data_dir).toPandas().set_index("term")
+    s = jobs.household_survey(spark, data_dir).toPandas()
+    s = s[(s["income_fcfa"] > 0) & s["hh_size"].notna()]
+    levels = {c: sorted(s[c].unique())[1:] for c in ("area", "head_education")}
+    x = np.column_stack([np.ones(len(s)), s["hh_size"], *[(s[c] == v).astype(float) for c, vs in levels.items() for v in vs]])
+    names = ["Intercept", "hh_size", *[f"{c}[T.{v}]" for c, vs in levels.items() for v in vs]]
+    y, b = np.log(s["income_fcfa"].to_numpy()), got.loc[names, "coef"].to_numpy()
+    loss = lambda b: np.abs(y - x @ b).mean()
+    assert set(got["n"]) == {len(s)} and got["mean_abs_residual"].iloc[0] == pytest.approx(loss(b))
+    draw = np.random.default_rng(0)
+    tried = [loss(b + draw.normal(size=len(b)) * scale) for scale in (1e-1, 1e-2, 1e-3, 1e-4) for _ in range(300)]
+    assert loss(b) <= min(tried) * 1.0001
+
+
+def test_multiple_imputation_counts_the_doubt_about_its_model(spark):
+    draw, n, m = np.random.default_rng(8), 2000, 400
+    rows = [(i, float(draw.normal()), float(10 + 3 * draw.normal()) if i % 2 else None) for i in range(n)]
+    got = jobs.pooled_mean(spark.createDataFrame(rows, "id int, x double, y double"), "id", "y", ["x"], m=m).first()
+    # Half of the cells are missing: their residuals and the coefficients add a like part each.
+    expected = 0.25 * 9 * (1 / (n / 2) + 1 / (n / 2))
+    assert 0.8 * expected < got["between"] < 1.25 * expected
+    assert got["total"] == pytest.approx(got["within"] + (1 + 1 / m) * got["between"]) and abs(got["estimate"] - 10) < 5 * got["se"]

@@ -1,4 +1,5 @@
 import datetime
+import difflib
 import math
 
 import pytest
@@ -38,18 +39,16 @@ def test_normalize_text_and_synonyms(spark):
 
 
 def test_strip_accents(spark):
-    got = [r[0] for r in one_col(spark, ["Thiès", "Sédhiou", "Kédougou", None]).select(strip_accents("v")).collect()]
-    assert got == ["Thies", "Sedhiou", "Kedougou", None]
+    words = {"crème brûlée": "creme brulee", "Ångström": "Angstrom", "ŽLUŤOUČKÝ": "ZLUTOUCKY", "ß ø": "ß ø", "": "", None: None}
+    assert [r[0] for r in one_col(spark, list(words)).select(strip_accents("v")).collect()] == list(words.values())
 
 
-def test_fuzzy_match_anchor_scores(spark):
-    refs = ["Ziguinchor", "Tambacounda", "Kaolack", "Dakar"]
-    df = one_col(spark, ["Ziguinchorr", "Tambakounda", "Kaolak", "Paris"])
-    got = {r["v"]: (r["match"], r["score"]) for r in fuzzy_match(df, "v", refs).collect()}
-    assert got["Ziguinchorr"][0] == "Ziguinchor" and round(got["Ziguinchorr"][1], 4) == 0.9524
-    assert got["Tambakounda"][0] == "Tambacounda" and round(got["Tambakounda"][1], 4) == 0.9091
-    assert got["Kaolak"][0] == "Kaolack" and round(got["Kaolak"][1], 4) == 0.9231
-    assert got["Paris"] == (None, None)
+def test_fuzzy_match_takes_the_nearest_name_or_none(spark):
+    products = ["stapler", "notebook", "paper clips"]
+    typed = {"staplr": "stapler", "note book": "notebook", "papperclips": "paper clips", "umbrella": None}
+    for r in fuzzy_match(one_col(spark, list(typed)), "v", products).collect():
+        best = max(difflib.SequenceMatcher(None, p, r["v"]).ratio() for p in products)
+        assert (r["match"], r["score"]) == (typed[r["v"]], best if typed[r["v"]] else None)
 
 
 def test_locale_csv_values(spark):
@@ -114,19 +113,16 @@ def test_join_indicator_and_alignment(spark):
 
 
 def test_flatten_nested_json(spark):
-    schema = T.StructType(
-        [
-            T.StructField("id", T.LongType()),
-            T.StructField("station", T.StructType([T.StructField("nom", T.StringType()), T.StructField("coord", T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())]))])),
-            T.StructField("mesures", T.StructType([T.StructField("temp", T.DoubleType())])),
-        ]
-    )
-    rows = [('{"id": 1, "station": {"nom": "A", "coord": {"lat": 14.7, "lon": -17.4}}, "mesures": {"temp": 27.5}}',), ('{"id": 2, "station": null}',)]
-    df = spark.createDataFrame(rows, "j string")
-    out = flatten_json_column(df, "j", schema)
-    assert out.columns == ["j_id", "j_station_nom", "j_station_coord_lat", "j_station_coord_lon", "j_mesures_temp"]
-    got = out.collect()
-    assert tuple(got[0]) == (1, "A", 14.7, -17.4, 27.5) and tuple(got[1]) == (2, None, None, None, None)
+    """Parcels with a nested receiver: three levels, absent objects and an array that stays whole."""
+    schema = T.StructType.fromDDL("parcel string, receiver struct<floor:int,street:struct<name:string,number:int>>, stops array<string>")
+    rows = [
+        ('{"parcel": "P-9", "receiver": {"floor": 3, "street": {"name": "Mill Lane", "number": 12}}, "stops": ["hub", "van"]}',),
+        ('{"parcel": "P-10", "receiver": {"floor": 0}}',),
+        ("{}",),
+    ]
+    out = flatten_json_column(spark.createDataFrame(rows, "j string"), "j", schema)
+    assert out.columns == ["j_parcel", "j_receiver_floor", "j_receiver_street_name", "j_receiver_street_number", "j_stops"]
+    assert [tuple(r) for r in out.collect()] == [("P-9", 3, "Mill Lane", 12, ["hub", "van"]), ("P-10", 0, None, None, None), (None,) * 5]
 
 
 def test_validate_rules_null_policies(spark):
