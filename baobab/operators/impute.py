@@ -38,22 +38,27 @@ def knn_mean(
     features: Sequence[str],
     target: str,
     k: int = 10,
-    width: float = 0.25,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """Exact mean of ``target`` over the k nearest donors (Euclidean on ``features``): key, knn_mean.
 
     ``recipients`` holds ``key`` and the features; ``donors`` the features and
     the target.  Features must be non-null.
+
+    The first cells are so wide that a few hundred donors are around a recipient on
+    average, however many there are.  Where donors are rare, cells are widened until
+    the nearest k are certain.
     """
     feats = list(features)
     points = donors.groupBy(*feats).agg(F.count(F.lit(1)).alias("_w"), F.sum(target).alias("_s"))
     points = cut_lineage(points)
-    n_points = points.agg(F.sum("_w")).first()[0] or 0
+    n_points, distinct = points.agg(F.coalesce(F.sum("_w"), F.lit(0)), F.count(F.lit(1))).first()
+    width = (50 * k / max(distinct, 1)) ** (1 / len(feats))
+    ranges = points.select(*feats).unionByName(recipients.select(*feats)).agg(*[F.max(f) - F.min(f) for f in feats]).first()
+    extent = max((r or 0.0 for r in ranges), default=0.0)
     pending = recipients.select(key, *feats)
     results = None
-    for round_no in range(max_rounds):
-        last = round_no == max_rounds - 1 or width > 1e6
+    while True:
+        last = width > extent  # then every donor is in a neighbouring cell
         rc = pending.select(key, *[F.col(f).alias(f"_r{i}") for i, f in enumerate(feats)], *_cell(feats, width))
         probe = rc.select("*", F.explode(_neighbour_offsets(len(feats))).alias("_off")).select(
             key, *[f"_r{i}" for i in range(len(feats))],

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from baobab.operators.concordance import kendall_tau_b
 from baobab.operators.ordering import average_rank, value_counts_with_prefix
 from baobab.operators.outliers import iqr_fences, outside
 from baobab.operators.regression import coefficient_table, fit_ols, fit_quantile
@@ -286,36 +287,6 @@ def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(_survey(spark, data_dir), NUMERIC)
 
 
-def kendall_tau_b(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Kendall's tau-b from counts, without enumerating row pairs.
-
-    Rows are reduced to counts per (x, y).  For every pair of x levels a < b,
-    the cells of both levels are merged in y order (one window per level
-    pair), which gives for each cell of b how many rows of a lie below, at and
-    above its y.  Concordant minus discordant pairs then sum over cells.  Work
-    grows with (number of x levels) x (number of cells), not with rows squared,
-    which suits an x with few levels such as household size.
-    """
-    cells = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y).agg(F.count(F.lit(1)).cast("double").alias("c"))
-    levels = cells.select(F.col(x).alias("a")).distinct()
-    pairs = levels.join(levels.select(F.col("a").alias("b")), F.col("a") < F.col("b"))
-    left = cells.join(pairs, cells[x] == pairs["a"]).select("a", "b", F.col(y).alias("yv"), F.col("c").alias("ca"), F.lit(0.0).alias("cb"))
-    right = cells.join(pairs, cells[x] == pairs["b"]).select("a", "b", F.col(y).alias("yv"), F.lit(0.0).alias("ca"), F.col("c").alias("cb"))
-    merged = left.unionByName(right).groupBy("a", "b", "yv").agg(F.sum("ca").alias("ca"), F.sum("cb").alias("cb"))
-    w = Window.partitionBy("a", "b").orderBy("yv")
-    below = F.coalesce(F.sum("ca").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    total_a = F.sum("ca").over(Window.partitionBy("a", "b"))
-    scored = merged.select("cb", below.alias("below"), "ca", total_a.alias("na"))
-    s_part = scored.agg(F.sum(F.col("cb") * (F.col("below") - (F.col("na") - F.col("below") - F.col("ca")))).alias("s"))
-    n_part = cells.agg(F.sum("c").alias("n"))
-    tx = cells.groupBy(x).agg(F.sum("c").alias("t")).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("tx"))
-    ty = cells.groupBy(y).agg(F.sum("c").alias("t")).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("ty"))
-    allp = n_part.join(tx, how="inner").join(ty, how="inner").join(s_part, how="inner")
-    p = F.col("n") * (F.col("n") - 1) / 2
-    tau = F.try_divide(F.coalesce(F.col("s"), F.lit(0.0)), F.sqrt((p - F.col("tx")) * (p - F.col("ty"))))
-    return allp.select(F.col("n").cast("bigint").alias("n"), tau.alias("tau_b"))
-
-
 def corr_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kendall's tau-b between household size and income."""
     return kendall_tau_b(_survey(spark, data_dir), "hh_size", "income_fcfa")

@@ -2,6 +2,7 @@ import datetime
 import difflib
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,3 +158,34 @@ def test_group_helpers(spark):
     rows = spark.createDataFrame([(1.0, None, 3.0)], "a double, b double, c double")
     r = rows.select(row_aggregate(["a", "b", "c"]).alias("s"), row_aggregate(["a", "b", "c"], "mean").alias("m")).first()
     assert r["s"] == 4.0 and r["m"] == 2.0
+
+
+def test_kendall_over_many_ranges_equals_all_pairs(spark):
+    from baobab.operators.concordance import kendall_tau_b, weighted_inversions
+
+    draw = np.random.default_rng(6)
+    x, y = draw.integers(0, 40, 700).astype(float), (draw.normal(size=700) * 5).round(1)
+    y[:200] = 1.5  # one value holds more than a quarter of the rows
+    y += (x / 8).round(1)
+    pairs = np.sign(x[:, None] - x[None, :]) * np.sign(y[:, None] - y[None, :])
+    different = [(v[:, None] != v[None, :]).sum() for v in (x, y)]
+    data = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)] + [(None, 1.0), (1.0, None)], "x double, y double")
+    for task_cells in (50_000, 40):
+        r = kendall_tau_b(data, "x", "y", task_cells).first()
+        assert r["n"] == 700 and r["tau_b"] == pytest.approx(pairs.sum() / math.sqrt(different[0] * different[1]), rel=1e-12)
+    assert weighted_inversions(x, y, np.ones(700)) == (pairs == -1).sum() / 2
+    assert tuple(kendall_tau_b(data.limit(0), "x", "y").first()) == (0, None)
+
+
+def test_nearest_donors_are_exact_however_dense(spark):
+    from baobab.operators.impute import knn_mean
+
+    draw = np.random.default_rng(1)
+    donors = np.vstack([draw.normal(size=(1500, 2)) * 0.01, draw.normal(size=(300, 2)), [[40.0, 40.0]]])
+    asked, target = np.vstack([draw.normal(size=(40, 2)), [[-60.0, 5.0]], [[0.0, 0.0]]]), draw.normal(size=len(donors))
+    data = spark.createDataFrame([(*map(float, p), float(t)) for p, t in zip(donors, target)], "a double, b double, t double")
+    who = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(asked)], "id int, a double, b double")
+    got = {r["id"]: r["knn_mean"] for r in knn_mean(who, data, "id", ["a", "b"], "t", k=7).collect()}
+    for i, p in enumerate(asked):
+        nearest = np.argsort(((donors - p) ** 2).sum(axis=1))[:7]
+        assert got[i] == pytest.approx(target[nearest].mean())
