@@ -594,6 +594,33 @@ def income_quantile_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coef double, n bigint, mean_abs_residual double")
 
 
+# Levels of income per person, from the lowest third to the highest.
+LIVING_LEVELS = ("bas", "moyen", "élevé")
+
+
+def living_standards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access to electricity, internet and mobile money by thirds of income per person, overall and within each area.
+
+    Thirds are set once over all households; those without a known income or size have no level.
+    """
+    size = F.when(F.col("hh_size") >= 1, F.col("hh_size"))
+    s = _survey(spark, data_dir).withColumn("per_person", F.col("income_fcfa") / size)
+    n = s.agg(F.count("per_person")).first()[0]
+    at = lambda i: F.expr(f"percentile_disc({(i + 0.5) / max(n, 1)}D) WITHIN GROUP (ORDER BY per_person)")
+    low, high = s.agg(at((n - 1) // 3), at(2 * (n - 1) // 3)).first() if n else (None, None)
+    v = F.col("per_person")
+    s = s.withColumn("level", F.when(v <= F.lit(low), LIVING_LEVELS[0]).when(v <= F.lit(high), LIVING_LEVELS[1]).when(v.isNotNull(), LIVING_LEVELS[2]))
+    services = ("electricity", "internet", "mobile_money")
+    levels = s.select("*", F.explode(F.array(F.lit("all"), "area")).alias("stratum")).groupBy("stratum", "level").agg(
+        F.count(F.lit(1)).alias("n_households"),
+        F.median("per_person").alias("median_per_person"),
+        F.sum("per_person").alias("income"),
+        *[F.avg((F.col(c) == "Oui").cast("double")).alias(c) for c in services],
+    )
+    share = F.col("income") / F.sum("income").over(Window.partitionBy("stratum"))
+    return levels.select("stratum", "level", "n_households", "median_per_person", share.alias("income_share"), *services)
+
+
 # --------------------------------------------------------------------------- model-based imputation
 
 

@@ -225,3 +225,13 @@ up AS (
 SELECT * FROM up
 UNION ALL SELECT col_b, col_a, n, pearson, spearman FROM up WHERE col_a <> col_b
 """
+
+LIVING_STANDARDS_SQL = _WITH + """,
+v AS (SELECT *, CASE WHEN hh_size >= 1 THEN income_fcfa / hh_size END AS pp FROM s),
+ranked AS (SELECT *, CASE WHEN pp IS NOT NULL THEN rank() OVER (ORDER BY pp NULLS LAST) - 1 END AS b, count(pp) OVER () AS n FROM v),
+levels AS (SELECT *, CASE WHEN b IS NULL THEN NULL WHEN 3 * b <= n - 1 THEN 'bas' WHEN 3 * b <= 2 * (n - 1) THEN 'moyen' ELSE 'élevé' END AS level FROM ranked),
+strata AS (SELECT 'all' AS stratum, * FROM levels UNION ALL SELECT area, * FROM levels)
+SELECT stratum, level, count(*) AS n_households, median(pp) AS median_per_person, sum(pp) / sum(sum(pp)) OVER (PARTITION BY stratum) AS income_share,
+       avg((electricity = 'Oui')::INT) AS electricity, avg((internet = 'Oui')::INT) AS internet, avg((mobile_money = 'Oui')::INT) AS mobile_money
+FROM strata GROUP BY stratum, level
+"""

@@ -47,6 +47,29 @@ def weekly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less than usual each weekday and month sells, for every category and all together (category null)."""
+    rows = clean_table(spark, data_dir).where(F.col("sale_date").isNotNull() & F.col("amount").isNotNull())
+    daily = rows.groupBy("category", "sale_date").agg(F.sum("amount").alias("revenue"))
+    daily = daily.unionByName(daily.groupBy("sale_date").agg(F.sum("revenue").alias("revenue")), allowMissingColumns=True)
+    span = rows.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("sale_date"))
+    cycles = lambda df: df.select("*", F.inline(F.array(
+        F.struct(F.lit("weekday").alias("cycle"), (F.weekday("sale_date") + 1).alias("period")),
+        F.struct(F.lit("month").alias("cycle"), F.month("sale_date").alias("period")),
+    )))
+    periods = cycles(calendar).groupBy("cycle", "period").agg(F.count(F.lit(1)).alias("n_days"))
+    totals = daily.groupBy(F.col("category").alias("name")).agg(F.sum("revenue").alias("total"))
+    sold = cycles(daily).groupBy("category", "cycle", "period").agg(F.sum("revenue").alias("revenue")).withColumnsRenamed({"cycle": "c", "period": "p"})
+    # There are 19 periods at most, so every category can be set against each of them.
+    grid = totals.join(F.broadcast(periods), how="inner")
+    found = grid.join(sold, F.col("name").eqNullSafe(F.col("category")) & (F.col("cycle") == F.col("c")) & (F.col("period") == F.col("p")), "left")
+    all_days = F.sum("n_days").over(Window.partitionBy("name", "cycle"))
+    found = found.select(F.col("name").alias("category"), "cycle", "period", "n_days", F.coalesce("revenue", F.lit(0.0)).alias("revenue"), (F.col("total") / all_days).alias("usual"))
+    found = found.withColumn("mean_per_day", F.col("revenue") / F.col("n_days"))
+    return found.withColumn("seasonal_index", F.when(F.col("usual") != 0, F.col("mean_per_day") / F.col("usual"))).drop("usual")
+
+
 def _best(revenue: DataFrame, figure: str, name: Column) -> DataFrame:
     """The name with the highest revenue, the first on ties."""
     best = revenue.agg(F.min(F.struct((-F.col("revenue")).alias("less"), name.alias("name"))).alias("b")).where("b IS NOT NULL")

@@ -67,3 +67,18 @@ long AS (UNPIVOT flagged ON id_unique, quantity_positive, quantity_at_most_50, r
 SELECT source_file, export_day, rule, count(*) AS n_rows, count_if(failing)::BIGINT AS n_failing, count_if(failing) / count(*) AS failing_share
 FROM long GROUP BY ALL
 """
+
+SALES_SEASONALITY_SQL = _WITH + """,
+sold AS (SELECT * FROM clean_receipts WHERE sale_date IS NOT NULL AND amount IS NOT NULL),
+days AS (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS day FROM sold),
+cycles AS (SELECT day, 'weekday' AS cycle, isodow(day)::INT AS period FROM days UNION ALL SELECT day, 'month', month(day)::INT FROM days),
+names AS (SELECT DISTINCT category FROM sold UNION ALL SELECT NULL WHERE EXISTS (SELECT 1 FROM sold)),
+each AS (
+  SELECT n.category, c.cycle, c.period, count(DISTINCT c.day) AS n_days, coalesce(sum(amount), 0) AS revenue
+  FROM names n CROSS JOIN cycles c LEFT JOIN sold s ON s.sale_date = c.day AND (n.category IS NULL OR s.category = n.category)
+  GROUP BY ALL
+)
+SELECT *, revenue / n_days AS mean_per_day,
+       CASE WHEN sum(revenue) OVER w <> 0 THEN revenue / n_days / (sum(revenue) OVER w / sum(n_days) OVER w) END AS seasonal_index
+FROM each WINDOW w AS (PARTITION BY category, cycle)
+"""

@@ -183,3 +183,35 @@ def station_sensor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("station_id", F.inline(F.array(*each))).withColumns(
         {"repeated": F.col("times_listed") > 1, "consistent": (F.col("times_listed") > 0) == (F.col("n_readings") > 0)}
     )
+
+
+def weather_station_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is absent, missing or impossible in each station's series, its longest outage, and what cleaning can't repair."""
+    readings = weather_daily(spark, data_dir)
+    known = readings.where(F.col("obs_date").isNotNull())
+    sent = readings.groupBy("station_id").agg(F.count_distinct("obs_date").alias("present"))
+    counted = known.groupBy("station_id").agg(
+        F.count_if(~F.col("temp_c").between(*TEMP_RANGE)).alias("n_impossible"), F.count("humidity_pct").alias("humidity"), F.count("wind_ms").alias("wind")
+    )
+    days = clean_weather(spark, data_dir)
+    cleaned = days.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_days"), F.count_if("temp_missing").alias("n_no_temp"), F.count_if(F.col("temp_c").isNull()).alias("n_unrepaired")
+    )
+    # Days of one outage are as far from the calendar's start as from the number of missing days before them.
+    order = Window.partitionBy("station_id").orderBy("obs_date")
+    missing = days.where("temp_missing").withColumn("run", F.date_sub("obs_date", F.row_number().over(order)))
+    runs = missing.groupBy("station_id", "run").agg(F.count(F.lit(1)).alias("length"), F.min("obs_date").alias("start"))
+    longest = runs.groupBy("station_id").agg(F.min(F.struct((-F.col("length")).alias("less"), "start")).alias("worst"))
+    every = sent.join(counted, "station_id", "left").join(cleaned, "station_id", "left").join(longest, "station_id", "left").fillna(0)
+    return every.select(
+        "station_id",
+        "n_days",
+        (F.col("n_days") - F.col("present")).alias("n_absent"),
+        "n_impossible",
+        "n_no_temp",
+        (F.col("n_days") - F.col("humidity")).alias("n_no_humidity"),
+        (F.col("n_days") - F.col("wind")).alias("n_no_wind"),
+        "n_unrepaired",
+        F.coalesce(-F.col("worst.less"), F.lit(0)).cast("bigint").alias("longest_outage"),
+        F.col("worst.start").alias("outage_start"),
+    )

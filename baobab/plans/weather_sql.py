@@ -127,3 +127,23 @@ SELECT station_id, station.name AS station_name, station.region AS station_regio
        station.coord.lat AS station_coord_lat, station.coord.lon AS station_coord_lon, elevation_m, sensors
 FROM weather_stations
 """
+
+WEATHER_STATION_QUALITY_SQL = _CLEAN + """,
+raw_days AS (
+  SELECT s.station_id, s.obs_date, dv.station_id IS NULL AS absent, dv.temp_c, dv.humidity_pct, dv.wind_ms, c.temp_c AS cleaned, c.temp_missing
+  FROM spine s LEFT JOIN dv USING (station_id, obs_date) JOIN clean c ON c.station_id = s.station_id AND c.obs_date = s.obs_date
+),
+outages AS (
+  SELECT a.station_id, a.obs_date AS first_day,
+         (SELECT coalesce(min(b.obs_date), max(e.hi) + 1) FROM span e LEFT JOIN raw_days b
+            ON b.station_id = e.station_id AND b.obs_date > a.obs_date AND NOT b.temp_missing WHERE e.station_id = a.station_id) - a.obs_date AS length
+  FROM raw_days a WHERE temp_missing
+),
+worst AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY length DESC, first_day) AS i FROM outages)
+SELECT station_id, count(*) AS n_days, count_if(absent) AS n_absent, count_if(temp_c NOT BETWEEN 0 AND 50) AS n_impossible,
+       count_if(temp_missing) AS n_no_temp, count_if(humidity_pct IS NULL) AS n_no_humidity, count_if(wind_ms IS NULL) AS n_no_wind,
+       count_if(cleaned IS NULL) AS n_unrepaired,
+       coalesce(any_value(w.length), 0)::BIGINT AS longest_outage, any_value(w.first_day) AS outage_start
+FROM raw_days LEFT JOIN (SELECT * FROM worst WHERE i = 1) w USING (station_id)
+GROUP BY station_id
+"""

@@ -6,6 +6,7 @@ from baobab.plans import household_sql as sql
 from tests.oracle import assert_same_rows, duckdb_frame
 
 CASES = [
+    ("living_standards", sql.LIVING_STANDARDS_SQL, ["stratum", "level"]),
     ("distribution_summary", sql.DISTRIBUTION_SUMMARY_SQL, ["column_name"]),
     ("describe_text", sql.DESCRIBE_TEXT_SQL, ["column_name"]),
     ("value_counts", sql.VALUE_COUNTS_SQL, ["head_education"]),

@@ -15,6 +15,7 @@ CASES = [
     ("constant_price_revenue", sql.CONSTANT_PRICE_REVENUE_SQL, ["shop", "product"]),
     ("weekly_revenue_trend", sql.WEEKLY_REVENUE_TREND_SQL, ["week_end"]),
     ("sales_key_figures", sql.SALES_KEY_FIGURES_SQL, ["figure", "name"]),
+    ("sales_seasonality", sql.SALES_SEASONALITY_SQL, ["category", "cycle", "period"]),
     ("receipts_daily_quality", sql.RECEIPTS_DAILY_QUALITY_SQL, ["source_file", "export_day", "rule"]),
 ]
 

@@ -12,6 +12,7 @@ CASES = [
     ("weather_seasonal_profile", sql.WEATHER_SEASONAL_PROFILE_SQL, ["station_id", "month"]),
     ("weather_describe", sql.WEATHER_DESCRIBE_SQL, ["column_name"]),
     ("weather_anomalies", sql.WEATHER_ANOMALIES_SQL, ["station_id", "obs_date"]),
+    ("weather_station_quality", sql.WEATHER_STATION_QUALITY_SQL, ["station_id"]),
     ("station_sensor_audit", sql.STATION_SENSOR_AUDIT_SQL, ["station_id", "instrument"]),
     ("station_flatten", sql.STATION_FLATTEN_SQL, ["station_id"]),
 ]
