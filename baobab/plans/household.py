@@ -15,7 +15,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from baobab.functions.distributions import chi2_sf_col
 from baobab.operators.concordance import kendall_tau_b
+from baobab.operators.inference import adjust_pvalues, kruskal_wallis
 from baobab.operators.ordering import average_rank, value_counts_with_prefix
 from baobab.operators.outliers import iqr_fences, outside
 from baobab.operators.regression import coefficient_table, fit_ols, fit_quantile
@@ -621,6 +623,65 @@ def living_standards(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.select("stratum", "level", "n_households", "median_per_person", share.alias("income_share"), *services)
 
 
+def _holm(tests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add Holm's adjustment over the rows that have a p-value."""
+    adjusted = adjust_pvalues(tests.where("p_value IS NOT NULL"), "p_value", keys).select(*keys, "p_holm")
+    return tests.join(adjusted, list(keys), "left")
+
+
+def income_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much income differs between areas, regions and education levels: Kruskal-Wallis test, effect size, and the levels furthest apart."""
+    s = _survey(spark, data_dir).where("income_fcfa > 0")
+    factors = F.inline(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in ("area", "region", "head_education")]))
+    rows = s.select("income_fcfa", F.log("income_fcfa").alias("y"), factors)
+    levels = rows.groupBy("factor", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("var"), F.median("income_fcfa").alias("median")
+    )
+    n, mean = F.sum("n").over(Window.partitionBy("factor")), F.sum(F.col("n") * F.col("mean")).over(Window.partitionBy("factor"))
+    levels = levels.withColumn("apart", F.pow(F.col("mean") - mean / n, 2))
+    between, inside = F.sum(F.col("n") * F.col("apart")), F.sum(F.col("n") * F.col("var"))
+    sized = levels.groupBy("factor").agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("n_groups"),
+        F.when(F.count(F.lit(1)) > 1, F.try_divide(between, between + inside)).alias("eta_sq"),
+        F.min(F.struct((-F.col("median")).alias("less"), "level")).alias("top"),
+        F.min(F.struct("median", "level")).alias("bottom"),
+    )
+    tests = kruskal_wallis(rows, "income_fcfa", "level", by=["factor"]).select("factor", "h", F.when(F.col("df") > 0, F.col("p_value")).alias("p_value"))
+    return sized.join(_holm(tests, ["factor"]), "factor").select(
+        "factor", "n", "n_groups", "h", "p_value", "p_holm", "eta_sq",
+        F.col("top.level").alias("top_level"), F.col("bottom.level").alias("bottom_level"), (-F.col("top.less") / F.col("bottom.median")).alias("median_ratio"),
+    )
+
+
+def service_access_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which traits go with internet access and mobile money, overall and within each area: chi-square tests with effect sizes."""
+    factors, outcomes = ("region", "area", "head_education", "head_sex", "electricity"), ("internet", "mobile_money")
+    # Every test is on sums of these counts, of which there are as many as combinations of traits.
+    counts = _survey(spark, data_dir).groupBy(*factors, *outcomes).agg(F.count(F.lit(1)).alias("o"))
+    test = lambda outcome, stratum, factor: F.struct(
+        F.lit(outcome).alias("outcome"), stratum.alias("stratum"), F.lit(factor).alias("factor"), F.col(factor).alias("level"), F.col(outcome).alias("value")
+    )
+    tests = [test(o, F.lit("all"), f) for o in outcomes for f in factors] + [test(o, F.col("area"), f) for o in outcomes for f in factors if f != "area"]
+    key = ["outcome", "stratum", "factor"]
+    cells = counts.select("o", F.inline(F.array(*tests))).groupBy(*key, "level", "value").agg(F.sum("o").cast("double").alias("o"))
+    over = lambda *more: F.sum("o").over(Window.partitionBy(*key, *more))
+    cells = cells.withColumns({"n": over(), "r": over("level"), "c": over("value")})
+    o, n, r, c = (F.col(x) for x in ("o", "n", "r", "c"))
+    # In a table of two by two, all cells are equally far from what independence expects.
+    sums = cells.groupBy(*key).agg(
+        F.max("n").alias("n"), F.count_distinct("level").alias("levels"), F.count_distinct("value").alias("values"),
+        F.sum(o * o / (r * c)).alias("ratio"), F.max(F.abs(o - r * c / n)).alias("off"), (F.sum(o / (r * r)) * F.sum(o / (c * c))).alias("inverse"),
+    )
+    sums = sums.withColumn("df", (F.col("levels") - 1) * (F.col("values") - 1))
+    yates = F.pow(F.greatest(F.col("off") - 0.5, F.lit(0.0)), 2) * n * F.col("inverse")
+    sums = sums.withColumn("chi2", F.when(F.col("df") == 1, yates).when(F.col("df") > 1, n * (F.col("ratio") - 1)))
+    sums = sums.withColumn("p_value", F.when(F.col("df") > 0, chi2_sf_col(F.col("chi2"), F.greatest("df", F.lit(1)).cast("double"))))
+    found = _holm(sums, key)
+    effect = F.sqrt(F.col("chi2") / (n * (F.least("levels", "values") - 1)))
+    return found.select(*key, n.cast("bigint").alias("n"), "chi2", "df", "p_value", "p_holm", F.when(F.col("df") > 0, effect).alias("cramers_v"))
+
+
 # --------------------------------------------------------------------------- model-based imputation
 
 

@@ -14,7 +14,7 @@ from baobab.operators.valuation import multiply_by_vector, totals_by_axis
 from baobab.plans.receipts import RAW_ROW_RULES, clean_table, raw_rule_failures, report_rows, week_end
 from baobab.session import work_dir
 from baobab.sources.files import read_csv_copy, stored_sizes, write_csv
-from baobab.sources.tables import receipts, region_reference
+from baobab.sources.tables import household_survey, receipts, region_reference
 
 
 def constant_price_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,24 @@ def sales_key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.withColumn("text", text)
 
 
+def region_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's shops, revenue and price level beside its size and its households, to see where the network is thin."""
+    rows = report_rows(spark, data_dir)
+    prices = rows.groupBy("product").agg(F.median("unit_price").alias("usual")).where("usual != 0")
+    sold = rows.groupBy("region", "product").agg(F.sum("unit_price").alias("prices"), F.count(F.lit(1)).alias("n"))
+    level = sold.join(prices, "product").groupBy("region").agg((F.sum(F.col("prices") / F.col("usual")) / F.sum("n")).alias("price_level"))
+    sales = rows.groupBy("region").agg(F.count_distinct("shop").alias("n_shops"), F.sum("amount").alias("revenue"))
+    homes = household_survey(spark, data_dir).groupBy("region").agg(
+        F.count(F.lit(1)).alias("n_households"), F.median("income_fcfa").alias("median_income"), F.avg((F.col("mobile_money") == "Oui").cast("double")).alias("mobile_money")
+    )
+    found = region_reference(spark, data_dir)
+    for part in (sales, level, homes):
+        found = found.join(part, "region", "left")
+    found = found.fillna(0, ["n_shops", "revenue", "n_households"])
+    density = F.when(F.col("area_km2") != 0, F.col("revenue") / F.col("area_km2")).alias("revenue_per_km2")
+    return found.select("region", "zone", "n_shops", "revenue", density, "price_level", "n_households", "median_income", "mobile_money")
+
+
 def receipts_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of raw receipts that break each rule, per export file and day, to find the tills with bad exports."""
     raw = receipts(spark, data_dir)

@@ -82,3 +82,15 @@ SELECT *, revenue / n_days AS mean_per_day,
        CASE WHEN sum(revenue) OVER w <> 0 THEN revenue / n_days / (sum(revenue) OVER w / sum(n_days) OVER w) END AS seasonal_index
 FROM each WINDOW w AS (PARTITION BY category, cycle)
 """
+
+REGION_MARKET_PROFILE_SQL = _WITH + """,
+usual AS (SELECT product, median(unit_price) AS usual FROM report GROUP BY product),
+sales AS (SELECT region, count(DISTINCT shop) AS n_shops, sum(amount) AS revenue, avg(unit_price / usual) FILTER (usual <> 0) AS price_level
+          FROM report JOIN usual USING (product) GROUP BY region),
+homes AS (SELECT region, count(*) AS n_households, median(income_fcfa) AS median_income, avg((mobile_money = 'Oui')::INT) AS mobile_money
+          FROM (SELECT DISTINCT * FROM household_survey) GROUP BY region)
+SELECT region, zone, coalesce(n_shops, 0) AS n_shops, coalesce(revenue, 0) AS revenue,
+       CASE WHEN area_km2 <> 0 THEN coalesce(revenue, 0) / area_km2 END AS revenue_per_km2, price_level,
+       coalesce(n_households, 0) AS n_households, median_income, mobile_money
+FROM region_ref LEFT JOIN sales USING (region) LEFT JOIN homes USING (region)
+"""

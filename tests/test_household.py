@@ -140,3 +140,47 @@ def test_multiple_imputation_counts_the_doubt_about_its_model(spark):
     expected = 0.25 * 9 * (1 / (n / 2) + 1 / (n / 2))
     assert 0.8 * expected < got["between"] < 1.25 * expected
     assert got["total"] == pytest.approx(got["within"] + (1 + 1 / m) * got["between"]) and abs(got["estimate"] - 10) < 5 * got["se"]
+
+
+def _assert_holm(p_values, adjusted):
+    order, running = np.argsort(p_values, kind="stable"), 0.0
+    for i, at in enumerate(order):
+        running = max(running, min(1.0, (len(order) - i) * p_values[at]))
+        assert adjusted[at] == pytest.approx(running, abs=1e-11)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_income_differences_equal_direct_formulas(spark, data_root, folder):
+    s = jobs.household_survey(spark, f"{data_root}/{folder}").toPandas()
+    s = s[s["income_fcfa"] > 0]
+    got = jobs.income_differences(spark, f"{data_root}/{folder}").toPandas().set_index("factor")
+    ranks, n = s["income_fcfa"].rank(), len(s)
+    ties = (s["income_fcfa"].value_counts() ** 3 - s["income_fcfa"].value_counts()).sum()
+    y = np.log(s["income_fcfa"])
+    for factor, row in got.iterrows():
+        by = ranks.groupby(s[factor])
+        h = (12 / (n * (n + 1)) * (by.sum() ** 2 / by.count()).sum() - 3 * (n + 1)) / (1 - ties / (n**3 - n))
+        groups = y.groupby(s[factor])
+        eta = (groups.count() * (groups.mean() - y.mean()) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+        medians = s.groupby(factor)["income_fcfa"].median().sort_index()
+        assert (row["n"], row["n_groups"]) == (n, len(medians)) and [row["h"], row["eta_sq"]] == pytest.approx([h, eta])
+        assert (row["top_level"], row["bottom_level"]) == (medians.idxmax(), medians.idxmin())
+        assert row["median_ratio"] == pytest.approx(medians.max() / medians.min())
+    _assert_holm(got["p_value"].to_numpy(), got["p_holm"].to_numpy())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_service_access_equals_direct_tables(spark, data_root, folder):
+    s = jobs.household_survey(spark, f"{data_root}/{folder}").toPandas()
+    got = jobs.service_access_factors(spark, f"{data_root}/{folder}").toPandas()
+    assert len(got) == 2 * (5 + 4 * s["area"].nunique())
+    for _, row in got.iterrows():
+        part = s if row["stratum"] == "all" else s[s["area"] == row["stratum"]]
+        table = part.groupby([row["factor"], row["outcome"]]).size().unstack(fill_value=0).to_numpy().astype(float)
+        expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+        df = (table.shape[0] - 1) * (table.shape[1] - 1)
+        off = np.abs(table - expected) - (0.5 if df == 1 else 0)
+        chi2 = (np.maximum(off, 0 if df == 1 else off) ** 2 / expected).sum()
+        assert (row["n"], row["df"]) == (len(part), df) and row["chi2"] == pytest.approx(chi2, abs=1e-9)
+        assert row["cramers_v"] == pytest.approx(np.sqrt(chi2 / (len(part) * (min(table.shape) - 1))), abs=1e-9)
+    _assert_holm(got["p_value"].to_numpy(), got["p_holm"].to_numpy())

@@ -16,6 +16,7 @@ CASES = [
     ("weekly_revenue_trend", sql.WEEKLY_REVENUE_TREND_SQL, ["week_end"]),
     ("sales_key_figures", sql.SALES_KEY_FIGURES_SQL, ["figure", "name"]),
     ("sales_seasonality", sql.SALES_SEASONALITY_SQL, ["category", "cycle", "period"]),
+    ("region_market_profile", sql.REGION_MARKET_PROFILE_SQL, ["region"]),
     ("receipts_daily_quality", sql.RECEIPTS_DAILY_QUALITY_SQL, ["source_file", "export_day", "rule"]),
 ]
 
