@@ -11,7 +11,7 @@ Results are exact; the approximate boundaries only decide the work split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,19 +47,21 @@ def value_counts_with_prefix(
     by: Sequence[str] = (),
     weight: str | None = None,
     n_buckets: int = DEFAULT_BUCKETS,
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Distinct non-null values with ``n`` (rows or summed weight) and ``n_before``.
 
     ``n_before`` is the number (or weight) of rows in the same ``by`` group whose
     value is strictly smaller.  Ranks, the empirical distribution and positions
-    in sorted order all follow from these two numbers.
+    in sorted order all follow from these two numbers.  ``also`` names further
+    aggregates over the rows of each value.
     """
-    by = list(by)
+    by, also = list(by), also or {}
     w = F.col(weight) if weight else F.lit(1)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*by, value)
-        .agg(F.sum(w).alias("n"))
+        .agg(F.sum(w).alias("n"), *[c.alias(k) for k, c in also.items()])
     )
     bounds = _bucket_bounds(counts, value, n_buckets)
     counts = counts.withColumn("_bucket", _bucket_expr(value, bounds))
@@ -71,10 +73,21 @@ def value_counts_with_prefix(
     inner = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     within = counts.withColumn("_inner", F.coalesce(F.sum("n").over(inner), F.lit(0)))
     return within.join(offsets, [*by, "_bucket"], "inner").select(
-        *by, value, "n", (F.col("_offset") + F.col("_inner")).alias("n_before")
+        *by, value, "n", (F.col("_offset") + F.col("_inner")).alias("n_before"), *also
     )
 
 
+def counted_rank() -> Column:
+    """Average rank of a value's rows, from ``value_counts_with_prefix``; equal values share their mean rank."""
+    return F.col("n_before") + (F.col("n") + 1) / 2.0
+
+
+def counted_ties() -> Column:
+    """Sum of t^3 - t over the numbers t of equal values, from ``value_counts_with_prefix``."""
+    t = F.col("n").cast("double")
+    return F.sum(t * t * t - t)
+
+
 def average_rank(
     df: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank", n_buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
