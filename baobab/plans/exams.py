@@ -18,15 +18,17 @@ from baobab.operators.inference import (
     adjust_pvalues as adjust,
 )
 from baobab.operators.inference import (
+    area_under_curve,
     group_moments,
     kruskal_wallis,
     oneway_anova,
     pooled_t_columns,
-    tie_sum,
+    rank_sums,
     two_group_moments,
     welch_columns,
 )
-from baobab.operators.ordering import average_rank, value_counts_with_prefix
+from baobab.operators.joins import broadcast_if_small
+from baobab.operators.ordering import average_rank, counted_rank, counted_ties, value_counts_with_prefix
 from baobab.operators.regression import coefficient_table, fit_ols
 from baobab.operators.reshape import complete_counts
 from baobab.sources.tables import exam_results
@@ -121,13 +123,13 @@ def sex_effect_student_t(spark: SparkSession, data_dir: str) -> DataFrame:
 def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Whitney U of tutored against not, normal approximation with tie and continuity corrections."""
     ex = _exams(spark, data_dir).where(F.col("tutoring").isin(YES, NO))
-    ranked = average_rank(ex, "exam_mark", out="_r")
-    sums = ranked.agg(
-        F.count_if(F.col("tutoring") == YES).cast("double").alias("n1"),
-        F.count_if(F.col("tutoring") == NO).cast("double").alias("n2"),
-        F.sum(F.when(F.col("tutoring") == YES, F.col("_r"))).alias("r1"),
+    marks = value_counts_with_prefix(ex, "exam_mark", also={"tutored": F.count_if(F.col("tutoring") == YES)})
+    both = marks.agg(
+        F.sum("tutored").cast("double").alias("n1"),
+        F.sum(F.col("n") - F.col("tutored")).cast("double").alias("n2"),
+        F.sum(F.col("tutored") * counted_rank()).alias("r1"),
+        counted_ties().alias("ties"),
     )
-    both = sums.join(tie_sum(ex, "exam_mark"), how="inner")
     n1, n2 = F.col("n1"), F.col("n2")
     n = n1 + n2
     u = F.col("r1") - n1 * (n1 + 1) / 2
@@ -142,12 +144,13 @@ def paired_marks_test(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _exams(spark, data_dir).select((F.col("exam_mark") - F.col("coursework_mark")).alias("d"))
     t_part = d.agg(F.count("d").alias("n"), F.avg("d").alias("mean_gain"), F.stddev_samp("d").alias("sd"))
     nz = d.where(F.col("d") != 0).select("d", F.abs("d").alias("ad"))
-    ranked = average_rank(nz, "ad", out="_r")
-    w_part = ranked.agg(
-        F.count(F.lit(1)).cast("double").alias("m"),
-        F.coalesce(F.sum(F.when(F.col("d") > 0, F.col("_r"))), F.lit(0.0)).alias("w_pos"),
-        F.coalesce(F.sum(F.when(F.col("d") < 0, F.col("_r"))), F.lit(0.0)).alias("w_neg"),
-    ).join(tie_sum(nz, "ad"), how="inner")
+    gaps = value_counts_with_prefix(nz, "ad", also={"gains": F.count_if(F.col("d") > 0)})
+    w_part = gaps.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("double").alias("m"),
+        F.coalesce(F.sum(F.col("gains") * counted_rank()), F.lit(0.0)).alias("w_pos"),
+        F.coalesce(F.sum((F.col("n") - F.col("gains")) * counted_rank()), F.lit(0.0)).alias("w_neg"),
+        counted_ties().alias("ties"),
+    )
     both = t_part.join(w_part, how="inner")
     t = F.col("mean_gain") / (F.col("sd") / F.sqrt("n"))
     m = F.col("m")
@@ -170,7 +173,7 @@ def levene_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brown-Forsythe test of equal exam-mark variance between tutoring groups."""
     ex = _exams(spark, data_dir).where(F.col("tutoring").isin(YES, NO))
     med = ex.groupBy("tutoring").agg(F.median("exam_mark").alias("_med"))
-    z = ex.join(med, "tutoring").select("tutoring", F.abs(F.col("exam_mark") - F.col("_med")).alias("z"))
+    z = ex.join(broadcast_if_small(med), "tutoring").select("tutoring", F.abs(F.col("exam_mark") - F.col("_med")).alias("z"))
     a = oneway_anova(z, "z", "tutoring")
     return a.select(
         F.col("f").alias("statistic"),
@@ -245,12 +248,10 @@ def programme_pairwise_welch(spark: SparkSession, data_dir: str) -> DataFrame:
 def programme_dunn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dunn's pairwise mean-rank z tests after Kruskal-Wallis, tie-corrected, Holm-adjusted."""
     ex = _exams(spark, data_dir)
-    ranked = average_rank(ex, "exam_mark", out="_r")
-    means = ranked.groupBy("programme").agg(F.count(F.lit(1)).alias("n"), F.avg("_r").alias("mean"))
-    tot = ex.agg(F.count("exam_mark").cast("double").alias("N")).join(tie_sum(ex, "exam_mark"), how="inner")
-    pairs = _pairs(means, "programme").join(tot, how="inner")
-    n = F.col("N")
-    var = (n * (n + 1) / 12 - F.col("ties") / (12 * (n - 1))) * (1.0 / F.col("n_a") + 1.0 / F.col("n_b"))
+    means = rank_sums(ex, "exam_mark", "programme").select("programme", "n", (F.col("R") / F.col("n")).alias("mean"), "whole", "ties")
+    pairs = _pairs(means, "programme")
+    n = F.col("whole_a")
+    var = (n * (n + 1) / 12 - F.col("ties_a") / (12 * (n - 1))) * (1.0 / F.col("n_a") + 1.0 / F.col("n_b"))
     z = (F.col("mean_a") - F.col("mean_b")) / F.sqrt(var)
     tests = pairs.select(
         F.col("programme_a").alias("group_a"),
@@ -569,13 +570,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of coursework mark as a score for passing (rank-sum form, ties count half)."""
     ex = _exams(spark, data_dir).select(F.col("passed") == YES, "coursework_mark").toDF("pos", "score")
-    ranked = average_rank(ex, "score", out="_r")
-    s = ranked.agg(
-        F.count_if("pos").cast("double").alias("np"),
-        F.count_if(~F.col("pos")).cast("double").alias("nn"),
-        F.sum(F.when(F.col("pos"), F.col("_r"))).alias("rp"),
-    )
-    return s.select(F.try_divide(F.col("rp") - F.col("np") * (F.col("np") + 1) / 2, F.col("np") * F.col("nn")).alias("auc"))
+    return area_under_curve(ex, F.col("pos"), "score")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -650,7 +645,7 @@ def _class_positions(ex: DataFrame, seed: int) -> DataFrame:
     keyed = ex.select("student_id", "passed", _hash_unit(F.col("student_id"), seed).alias("_u"))
     pos = value_counts_with_prefix(keyed, "_u", by=["passed"])
     sizes = keyed.groupBy("passed").agg(F.count(F.lit(1)).alias("n_c"))
-    return keyed.join(pos, ["passed", "_u"]).join(sizes, "passed").select("student_id", "passed", "n_before", "n_c")
+    return keyed.join(pos, ["passed", "_u"]).join(broadcast_if_small(sizes), "passed").select("student_id", "passed", "n_before", "n_c")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = 42) -> DataFrame:
@@ -686,7 +681,7 @@ def shapiro_wilk(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     prefix = value_counts_with_prefix(x, value, by=by)
     n_g = x.groupBy(*by).agg(F.count(F.lit(1)).cast("double").alias("n"), F.var_pop(value).alias("vp"))
     pos = prefix.select(*by, value, F.explode(F.sequence(F.col("n_before") + 1, F.col("n_before") + F.col("n"))).alias("i"))
-    pos = pos.join(n_g, by)
+    pos = pos.join(broadcast_if_small(n_g), by)
     m = norm_ppf_expr((F.col("i") - 0.375) / (F.col("n") + 0.25))
     scored = pos.withColumn("m", m)
     mm = scored.groupBy(*by).agg(
@@ -714,7 +709,7 @@ def shapiro_wilk(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     a_n1 = poly(SW_SECOND_LAST, F.col("m_n1") / F.sqrt("mm"))
     phi = (F.col("mm") - 2 * F.col("m_n") ** 2 - 2 * F.col("m_n1") ** 2) / (1 - 2 * a_n**2 - 2 * a_n1**2)
     w = w.select("*", a_n.alias("a_n"), a_n1.alias("a_n1"), phi.alias("phi"))
-    weights = scored.join(w.select(*by, "a_n", "a_n1", "phi"), by)
+    weights = scored.join(broadcast_if_small(w.select(*by, "a_n", "a_n1", "phi")), by)
     i, n = F.col("i"), F.col("n")
     a = (
         F.when(i == n, F.col("a_n"))

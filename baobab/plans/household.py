@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from baobab.functions.distributions import chi2_sf_col
 from baobab.operators.concordance import kendall_tau_b
 from baobab.operators.inference import adjust_pvalues, kruskal_wallis
+from baobab.operators.joins import broadcast_if_small
 from baobab.operators.ordering import average_rank, value_counts_with_prefix
 from baobab.operators.outliers import iqr_fences, outside
 from baobab.operators.regression import coefficient_table, fit_ols, fit_quantile
@@ -151,7 +152,7 @@ def income_density(spark: SparkSession, data_dir: str, points: int = 200) -> Dat
     values = x.groupBy("area", "x").agg(F.count(F.lit(1)).alias("c"))
     u = (F.col("g") - F.col("x")) / F.col("h")
     kernel = F.col("c") * F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
-    dens = grid.join(values, "area").groupBy("area", "point", "g", "n", "h").agg(F.sum(kernel).alias("k"))
+    dens = values.join(broadcast_if_small(grid), "area").groupBy("area", "point", "g", "n", "h").agg(F.sum(kernel).alias("k"))
     return dens.select(
         "area", F.col("point").cast("int"), F.col("g").alias("x"), (F.col("k") / (F.col("n") * F.col("h"))).alias("density")
     )
@@ -175,7 +176,7 @@ def income_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     inside = (F.col("x") >= lo) & (F.col("x") <= hi)
-    g = x.join(q, "head_education").groupBy("head_education", "q1", "median", "q3").agg(
+    g = x.join(broadcast_if_small(q), "head_education").groupBy("head_education", "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("x"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("x"))).alias("whisker_high"),
         F.count_if(~inside).cast("bigint").alias("n_outliers"),
@@ -360,7 +361,7 @@ def frequency_target_encode(spark: SparkSession, data_dir: str, folds: int = 5,
         (F.col("nr") / F.lit(n_all)).alias("region_freq"),
         F.try_divide(F.col("sr") - F.col("sf"), F.col("nr") - F.col("nf")).alias("region_target_oof"),
     )
-    return base.join(enc, ["region", "fold"], "left").select("household_id", "region", "fold", "region_freq", "region_target_oof")
+    return base.join(broadcast_if_small(enc), ["region", "fold"], "left").select("household_id", "region", "fold", "region_freq", "region_target_oof")
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,14 +510,13 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, threshold: float = 0
     return g.select(F.inline(F.array(*rows))).withColumn("dropped", F.col("missing_share") > threshold)
 
 
-def _mode(col: str) -> Column:
-    return F.mode(F.col(col), True)
-
-
 def impute_global(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global fill: mean age, median income and size, most frequent value (smallest on ties) for text."""
+    """Global fill: mean age, median income and size, most frequent value (smallest on ties) for text.
+
+    The household's id is never missing, so it has no most frequent value.
+    """
     s = _survey(spark, data_dir)
-    text = [c for c, t in s.dtypes if t == "string"]
+    text = [c for c, t in s.dtypes if t == "string" and c != "household_id"]
     st = _scalars(
         s,
         age=F.avg("head_age"),
@@ -525,6 +525,7 @@ def impute_global(spark: SparkSession, data_dir: str) -> DataFrame:
         **{f"mode_{c}": F.mode(F.col(c), True) for c in text},
     )
     filled = s.select(
+        "household_id",
         *[F.coalesce(F.col(c), F.lit(st[f"mode_{c}"])).alias(c) for c in text],
         F.coalesce(F.col("head_age"), F.lit(st["age"])).alias("head_age"),
         F.coalesce(F.col("income_fcfa"), F.lit(st["income"])).alias("income_fcfa"),
@@ -540,7 +541,7 @@ def impute_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_median_fill(s: DataFrame, col: str, keys) -> DataFrame:
     med = s.groupBy(*keys).agg(F.median(col).alias("_med"))
-    return s.join(med, list(keys), "left").withColumn(f"{col}_filled", F.coalesce(F.col(col), F.col("_med"))).drop("_med")
+    return s.join(broadcast_if_small(med), list(keys), "left").withColumn(f"{col}_filled", F.coalesce(F.col(col), F.col("_med"))).drop("_med")
 
 
 def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
