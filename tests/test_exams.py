@@ -205,3 +205,41 @@ def test_ranks_do_not_depend_on_partitioning(spark, sf001):
     assert one == many
     n = len(one)
     assert math.isclose(sum(one.values()), n * (n + 1) / 2)
+
+
+def test_dunn_compares_mean_ranks(spark, sf001, ex):
+    r, n, ties = _avg_ranks(ex.exam_mark.to_numpy()), len(ex), _ties(ex.exam_mark.to_numpy())
+    got = jobs.programme_dunn(spark, sf001).toPandas()
+    levels = sorted(ex.programme.unique())
+    assert len(got) == len(levels) * (len(levels) - 1) // 2
+    for row in got.itertuples():
+        a, b = r[(ex.programme == row.group_a).to_numpy()], r[(ex.programme == row.group_b).to_numpy()]
+        spread = np.sqrt((n * (n + 1) / 12 - ties / (12 * (n - 1))) * (1 / len(a) + 1 / len(b)))
+        assert row.rank_diff == pytest.approx(a.mean() - b.mean())
+        assert row.z == pytest.approx((a.mean() - b.mean()) / spread)
+
+
+def test_levene_is_an_anova_of_distances_to_medians(spark, sf001, ex):
+    groups = [np.abs(g - np.median(g)) for _, g in ex.groupby("tutoring").exam_mark]
+    z, n = np.concatenate(groups), len(ex)
+    between = sum(len(g) * (g.mean() - z.mean()) ** 2 for g in groups)
+    inside = sum(((g - g.mean()) ** 2).sum() for g in groups)
+    got = jobs.levene_test(spark, sf001).first()
+    assert (got["df1"], got["df2"]) == (1, n - 2)
+    assert got["statistic"] == pytest.approx(between / (inside / (n - 2)))
+
+
+def test_mean_intervals_of_programmes(spark, sf001, ex):
+    got = jobs.exam_mean_ci(spark, sf001).toPandas().set_index("programme")
+    for programme, marks in ex.groupby("programme").exam_mark:
+        error = marks.std() / np.sqrt(len(marks))
+        row = got.loc[programme]
+        assert row["mean"] == pytest.approx(marks.mean()) and row["lower"] + row["upper"] == pytest.approx(2 * marks.mean())
+        # Student's 97.5 % quantile lies just above the normal one for hundreds of students.
+        assert 1.9599 < (row["upper"] - row["mean"]) / error < 1.99
+
+
+def test_spearman_is_the_correlation_of_ranks(spark, sf001, ex):
+    got = jobs.correlation_test(spark, sf001).first()
+    assert got["r"] == pytest.approx(np.corrcoef(ex.study_hours, ex.exam_mark)[0, 1])
+    assert got["rho"] == pytest.approx(np.corrcoef(_avg_ranks(ex.study_hours.to_numpy()), _avg_ranks(ex.exam_mark.to_numpy()))[0, 1])
