@@ -319,7 +319,9 @@ def correlation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     dof = (F.col("n") - 2).cast("double")
 
     def p_of(r):
-        return D.t_two_sided_col(r * F.sqrt(dof / (1 - r * r)), dof)
+        """A perfect correlation has a p-value of 0 wherever there is a row more than a line needs."""
+        p = D.t_two_sided_col(r * F.sqrt(F.try_divide(dof, 1 - r * r)), dof)
+        return F.when((F.abs(r) < 1) & (dof > 0), p).when(dof > 0, F.when(r.isNotNull(), 0.0))
 
     return c.select(F.col("n").cast("bigint").alias("n"), "r", p_of(F.col("r")).alias("p_r"), "rho", p_of(F.col("rho")).alias("p_rho"))
 

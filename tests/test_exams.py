@@ -243,3 +243,10 @@ def test_spearman_is_the_correlation_of_ranks(spark, sf001, ex):
     got = jobs.correlation_test(spark, sf001).first()
     assert got["r"] == pytest.approx(np.corrcoef(ex.study_hours, ex.exam_mark)[0, 1])
     assert got["rho"] == pytest.approx(np.corrcoef(_avg_ranks(ex.study_hours.to_numpy()), _avg_ranks(ex.exam_mark.to_numpy()))[0, 1])
+
+
+def test_perfect_correlation_has_a_p_value(spark, tmp_path):
+    rows = [(str(i), float(i), 2.0 * i) for i in (1, 2, 3, 4)]
+    spark.createDataFrame(rows, "student_id string, study_hours double, exam_mark double").write.parquet(f"{tmp_path}/exam_results.parquet")
+    got = jobs.correlation_test(spark, str(tmp_path)).first()
+    assert got["rho"] == pytest.approx(1.0) and got["p_r"] < 1e-6 and got["p_rho"] < 1e-6
