@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from baobab.plans import exams, models
 from baobab.sources.tables import exam_results
@@ -61,3 +62,15 @@ def test_pass_model_is_saved_with_its_preparation(spark, sf001):
     assert abs(again["value"] - first["value"]) < 1e-9
     cv = models.cross_validate_models(spark, sf001).toPandas()
     assert len(cv) == 9 and (cv["std"] >= 0).all() and cv.set_index(["model", "metric"]).loc[("logistic", "auc"), "mean"] > 0.8
+
+
+def test_metrics_ask_for_each_probability_once(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    def chance(i):
+        asked.add(1)
+        return i / 100
+
+    rows = spark.range(100).select((F.col("id") >= 40).cast("double").alias("label"), F.udf(chance, "double")("id").alias("p"))
+    scores = models._scores(rows)
+    assert scores["auc"] == 1 and scores["accuracy"] == 0.89 and asked.value == 100
