@@ -141,3 +141,25 @@ def test_segment_migration_counts_every_account_once(spark, sf001):
     assert not (moves["from_segment"].isna() & moves["to_segment"].isna()).any()
     stayed = moves[moves["from_segment"] == moves["to_segment"]]["n_accounts"].sum()
     assert stayed > 0.5 * moves.dropna()["n_accounts"].sum()
+
+
+def test_silhouette_parts_meet_once(spark):
+    """Rows in several parts, copies and a label with a single row among them."""
+    from baobab.operators.clustering import _distance_sums, silhouette_tiles
+
+    draw = np.random.default_rng(2)
+    x = np.vstack([draw.normal(size=(4999, 2)), [[9.0, 9.0]]])
+    x[:50] = x[50:100]
+    labels = np.append(draw.integers(0, 2, 4999), 2)
+    rows = np.column_stack([x, labels, np.arange(5000)]).astype(float)
+    a, b = _distance_sums(rows[:3000], rows[3000:], 3)
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    member = labels[:, None] == np.arange(3)
+    np.testing.assert_allclose(a, d[:3000, 3000:] @ member[3000:])
+    np.testing.assert_allclose(b, d[3000:, :3000] @ member[:3000])
+
+    df = spark.createDataFrame([(i, str(c), *map(float, p)) for i, (p, c) in enumerate(zip(x, labels))], "id int, label string, x double, y double")
+    got = silhouette_tiles(df, "id", "label", ["x", "y"]).toPandas().astype({"id": int}).sort_values("id")["s"].to_numpy()
+    size = member.sum(0)
+    means = np.where(member, d @ member / np.maximum(size - 1, 1), np.inf).min(1), np.where(member, np.inf, d @ member / size).min(1)
+    np.testing.assert_allclose(got, np.where(size[labels] > 1, (means[1] - means[0]) / np.maximum(*means), 0), atol=1e-9)
