@@ -5,6 +5,7 @@ import pytest
 
 from baobab.plans import files as jobs
 from baobab.plans import files_sql as sql
+from baobab.sources import files
 from tests.oracle import assert_same_rows, duckdb_frame
 
 
@@ -96,3 +97,11 @@ def test_survey_ingest_matches_brute_force(spark, data_root, folder, tmp_path):
     }
     assert got == good
     assert {(r["file_name"], r["line_no"]) for r in quarantine.collect()} == bad
+
+
+def test_csv_copies_have_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 10)
+    rows = spark.range(25).selectExpr("id", "concat('a\\nb ', id) AS note").coalesce(1)
+    files.write_csv(rows, str(tmp_path / "copy"))
+    assert len(list((tmp_path / "copy").glob("*.csv"))) == 3
+    assert sorted(files.read_csv_copy(spark, str(tmp_path / "copy"), rows.schema).collect()) == sorted(rows.collect())
