@@ -21,12 +21,22 @@ VALUE_COLUMNS = ("temp_c", "humidity_pct", "precip_mm", "wind_ms")
 TEMP_RANGE = (0.0, 50.0)
 # Longest run of missing days that interpolation fills.
 FILL_LIMIT = 5
+# Days that one task should hold.
+TASK_DAYS = 100_000
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_daily(spark, data_dir).where(F.col("obs_date").isNotNull() & F.col("station_id").isNotNull())
 
 
+def deal_days(df: DataFrame, days: int, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` to as many tasks as ``days`` rows need.
+
+    Readings compress so well that Spark, going by their size, would give them all to a few tasks.
+    """
+    return df.repartition(max(1, -(-days // TASK_DAYS)), *keys)
+
+
 def calendar_spine(df: DataFrame, key: str, day: str) -> DataFrame:
     """One row per key and calendar day between the key's first and last day."""
     span = df.groupBy(key).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
@@ -60,8 +70,9 @@ def clean_series(df: DataFrame) -> DataFrame:
     lo, hi = TEMP_RANGE
     valid = df.withColumn("temp_c", F.when(F.col("temp_c").between(lo, hi), F.col("temp_c")))
     spine = calendar_spine(valid, "station_id", "obs_date")
-    full = spine.join(valid, ["station_id", "obs_date"], "left")
-    full = full.withColumn("temp_missing", F.col("temp_c").isNull())
+    days, keys = spine.count(), ["station_id", "obs_date"]
+    full = deal_days(spine, days, *keys).join(deal_days(valid, days, *keys), keys, "left")
+    full = deal_days(full, days, "station_id").withColumn("temp_missing", F.col("temp_c").isNull())
     return full.select(
         "station_id",
         "obs_date",
@@ -75,7 +86,7 @@ def clean_series(df: DataFrame) -> DataFrame:
 
 def publish_clean_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Store the cleaned series as Parquet, once for each state of the readings, and return the stored copy."""
-    key = f"{input_fingerprint(spark, table_path(data_dir, 'weather_daily'))}-{code_digest(clean_series, interpolate_in_days)}"
+    key = f"{input_fingerprint(spark, table_path(data_dir, 'weather_daily'))}-{code_digest(clean_series, interpolate_in_days, deal_days)}"
     return publish_parquet(clean_series(_daily(spark, data_dir)), out_dir or f"{work_dir(spark)}/clean_weather/{key}", overwrite)
 
 
@@ -101,6 +112,7 @@ def weather_forward_fill(spark: SparkSession, data_dir: str, limit: int = 3) ->
 def weather_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 7-day and centred 30-day mean temperature of the cleaned series (complete windows only)."""
     c = clean_weather(spark, data_dir)
+    c = deal_days(c.select("station_id", "obs_date", "temp_c"), c.count(), "station_id")
     base = Window.partitionBy("station_id").orderBy("obs_date")
     trailing, centred = base.rowsBetween(-6, 0), base.rowsBetween(-15, 14)
     t = F.col("temp_c")
@@ -156,6 +168,7 @@ def weather_anomalies(spark: SparkSession, data_dir: str, deviations: float = 3.
     """Days whose cleaned temperature is far from the station's usual one for that month, by robust standard deviations."""
     month, station = Window.partitionBy("station_id", F.month("obs_date")), Window.partitionBy("station_id")
     days = clean_weather(spark, data_dir).select("station_id", "obs_date", "temp_c", "temp_missing")
+    days = deal_days(days, days.count(), "station_id")
     days = days.withColumn("profile_temp", F.avg(F.when(~F.col("temp_missing"), F.col("temp_c"))).over(month))
     days = days.withColumn("departure", F.col("temp_c") - F.col("profile_temp"))
     days = days.withColumn("_middle", F.median("departure").over(station))

@@ -64,3 +64,12 @@ def test_instruments_are_counted_exactly(spark):
     data = spark.createDataFrame(rows, "sensors array<string>")
     assert [r["n"] for r in data.select(count_in("sensors", "pluviometre").alias("n")).collect()] == [2, 0, 0, 0]
     assert data.select(count_in("sensors", F.lit("barometre")).alias("n")).first()["n"] == 1
+
+
+def test_days_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_DAYS", 100)
+    days = spark.range(20).selectExpr("id AS station_id", "explode(sequence(DATE'2024-01-01', DATE'2024-01-30')) AS obs_date")
+    days = days.selectExpr("*", "20D AS temp_c", "50D AS humidity_pct", "0D AS precip_mm", "1D AS wind_ms")
+    cleaned = jobs.clean_series(days.where("day(obs_date) != 10"))
+    assert cleaned.rdd.getNumPartitions() == 6
+    assert cleaned.where("temp_missing AND temp_c = 20 AND day(obs_date) = 10").count() == 20 and cleaned.count() == 600
