@@ -1,5 +1,6 @@
 import pytest
 
+from baobab.operators.cleaning import clean_sales_flagged
 from baobab.plans import receipts as jobs
 from baobab.plans import receipts_sql as sql
 from tests.oracle import assert_same_rows, duckdb_frame
@@ -108,3 +109,27 @@ def test_revenue_pivot_margins_add_up(spark, data_root):
     assert abs(sum(r["All"] for r in rows.values()) - total["All"]) < 1e-6 * total["All"]
     for c in cats:
         assert abs(sum(r[c] or 0.0 for r in rows.values()) - total[c]) < 1e-6 * total["All"]
+
+
+def _till_rows(spark):
+    """Made-up till rows: 40 receipts of four days, each row twice."""
+    return spark.range(80).selectExpr(
+        "concat('T', id % 40) AS txn_id", "concat('2025-03-0', 1 + id % 4) AS sale_date", "'Kaybar' AS region", "'BTQ-KAY-00001' AS shop",
+        "if(id % 2 = 0, 'Baguette', 'Savon') AS product", "'Alimentaire' AS category", "'150' AS unit_price",
+        "if(id % 40 < 10, NULL, cast(id % 40 AS double)) AS quantity", "'Carte' AS payment",
+        "to_timestamp_ntz(concat('2025-03-0', 1 + id % 4, ' 20:00:00')) AS exported_at", "'caisse.csv' AS source_file",
+    )
+
+
+def test_cleaning_leaves_rows_where_they_are(spark):
+    """Neither the medians nor the region list make Spark shuffle and sort whole rows by product or region."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = clean_sales_flagged(_till_rows(spark), spark.createDataFrame([("Kaybar",)], "region string"))
+        assert "SortMergeJoin" not in clean._jdf.queryExecution().executedPlan().toString()
+        rows = clean.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(rows) == 40 and all(r["_region_known"] for r in rows)
+    assert {(r["product"], r["quantity"]) for r in rows if r["quantity_imputed"]} == {("Baguette", 24.0), ("Savon", 25.0)}
