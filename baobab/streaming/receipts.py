@@ -34,7 +34,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baobab.operators.cleaning import CLEAN_COLUMNS, clean_sales_flagged
+from baobab.operators.cleaning import CLEAN_COLUMNS, parse_sales_flagged
 
 # A sale day closes this many days after it ends; exports after that are late.
 CLOSE_AFTER_DAYS = 3
@@ -42,12 +42,6 @@ KEY = ("txn_id", "exported_at")
 _PARTS = ("rows", "daily", "late", "journal")
 
 
-def _parse_batch(raw: DataFrame, reference: DataFrame) -> DataFrame:
-    """Rows cleaned by the batch rules, before the product-median fill (quantity left null)."""
-    flagged = clean_sales_flagged(raw, reference)
-    return flagged.withColumn("quantity", F.when(~F.col("quantity_imputed"), F.col("quantity"))).drop("amount")
-
-
 def _deadline(sale_date: F.Column) -> F.Column:
     return F.to_timestamp(F.date_add(sale_date, CLOSE_AFTER_DAYS + 1)).cast("timestamp_ntz")
 
@@ -81,9 +75,12 @@ class ReceiptStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         seen = self._read("rows", before=batch_id)
-        parsed = _parse_batch(batch, self.reference).dropDuplicates(list(KEY))
+        parsed = parse_sales_flagged(batch, self.reference).dropDuplicates(list(KEY))
         if seen is not None:
-            parsed = parsed.join(seen.select(*KEY), list(KEY), "left_anti")
+            # Copies have the same export time, so only kept rows from the batch's time span can repeat.
+            first, last = batch.agg(F.min("exported_at"), F.max("exported_at")).first()
+            near = seen.where(F.col("exported_at").between(F.lit(first), F.lit(last)))
+            parsed = parsed.join(near.select(*KEY), list(KEY), "left_anti")
         base = f"batch_id={batch_id}/attempt={attempt}"
         rows_path = f"{self.out_dir}/rows/{base}"
         parsed.write.mode("errorifexists").parquet(rows_path)
@@ -171,14 +168,18 @@ def start_receipt_stream(
     reference: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ):
-    """Start the streaming query over export files landing in ``source_dir``; returns (query, state)."""
+    """Start the streaming query over export files landing in ``source_dir``; returns (query, state).
+
+    Without ``max_files_per_trigger``, all files that have landed form one batch.
+    """
     state = ReceiptStream(spark, out_dir, reference)
-    stream = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source_dir)
     writer = stream.writeStream.foreachBatch(state.process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(), state

@@ -3,6 +3,7 @@ import pytest
 from baobab.operators.cleaning import clean_sales_flagged
 from baobab.plans import receipts as jobs
 from baobab.plans import receipts_sql as sql
+from baobab.streaming.receipts import start_receipt_stream
 from tests.oracle import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -133,3 +134,15 @@ def test_cleaning_leaves_rows_where_they_are(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(rows) == 40 and all(r["_region_known"] for r in rows)
     assert {(r["product"], r["quantity"]) for r in rows if r["quantity_imputed"]} == {("Baguette", 24.0), ("Savon", 25.0)}
+
+
+def test_all_landed_files_can_form_one_batch(spark, tmp_path):
+    raw = _till_rows(spark)
+    ref = spark.createDataFrame([("Kaybar",)], "region string")
+    for day in (1, 2, 2):  # the second day's export lands twice
+        raw.where(f"day(exported_at) = {day}").repartition(3).write.mode("append").parquet(f"{tmp_path}/landing/day_{day}")
+        query, state = start_receipt_stream(
+            spark, f"{tmp_path}/landing/*", raw.schema, ref, f"{tmp_path}/state", f"{tmp_path}/checkpoint", max_files_per_trigger=None
+        )
+        query.awaitTermination()
+    assert len(state._commits()) == 3 and state.clean_table().count() == 20
