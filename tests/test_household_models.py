@@ -128,3 +128,16 @@ def test_segments_of_few_distinct_rows(spark):
     assert found.rows.groupBy("a").agg(F.count_distinct("segment").alias("n")).where("n > 1").count() == 0
     alone = choose_segments(df.where("a = 0"), "id", ["a"], (2, 3))
     assert alone.k == 1 and alone.silhouette is None and alone.rows.count() == 10
+
+
+def test_segmentation_computes_its_rows_once(spark, sf001):
+    s, passed = household_survey(spark, sf001), spark.sparkContext.accumulator(0)
+    n = s.count()
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    found = jobs.segment_households(s.mapInArrow(count, s.schema))
+    assert found.rows.count() == n and passed.value == n
