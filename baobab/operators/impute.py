@@ -112,17 +112,18 @@ def chained_regression_fill(
     cur = cut_lineage(cur)
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        prev = cur
+        before = [F.col(c).alias(f"_before_{c}") for c in cols]
+        cur = cur.select("*", *before)
         for c in cols:
             others = [o for o in cols if o != c] + list(complete)
             fit = fit_ols(cur.where(~F.col(f"_miss_{c}")), F.col(c), others)
             cur = cur.withColumn(c, F.when(F.col(f"_miss_{c}"), fit.predict()).otherwise(F.col(c)))
         cur = cut_lineage(cur)
-        j = cur.alias("a").join(prev.alias("b"), key)
-        change = j.agg(
-            F.greatest(*[F.max(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}"))) for c in cols]).alias("d"),
-            F.greatest(*[F.max(F.abs(F.col(f"a.{c}"))) for c in cols]).alias("m"),
+        change = cur.agg(
+            F.greatest(*[F.max(F.abs(F.col(c) - F.col(f"_before_{c}"))) for c in cols]).alias("d"),
+            F.greatest(*[F.max(F.abs(c)) for c in cols]).alias("m"),
         ).first()
+        cur = cur.drop(*[f"_before_{c}" for c in cols])
         if change["m"] and change["d"] / change["m"] < tol:
             break
     return cur.drop(*[f"_miss_{c}" for c in cols]), rounds

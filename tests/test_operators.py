@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from baobab.functions.bins import DuplicateEdgesError, bin_fixed, bin_quantile, ordered_code, quantile_edges
 from baobab.functions.text import normalize_text, parse_date_multi, parse_number, replace_values, strip_accents
+from baobab.operators.impute import chained_regression_fill
 from baobab.operators.joins import align_combine, join_with_indicator
 from baobab.operators.reshape import DuplicateCellError, melt, pivot_strict, pivot_with_margins
 from baobab.plans.receipts import fuzzy_match
@@ -189,3 +190,11 @@ def test_nearest_donors_are_exact_however_dense(spark):
     for i, p in enumerate(asked):
         nearest = np.argsort(((donors - p) ** 2).sum(axis=1))[:7]
         assert got[i] == pytest.approx(target[nearest].mean())
+
+
+def test_chained_regressions_settle_without_keys(spark):
+    rows = [(None, float(x), None if x % 5 == 0 else 2.0 * x, None if x % 7 == 0 else 3.0 * x + x % 2) for x in range(1, 60)]
+    df = spark.createDataFrame(rows, "id string, x double, a double, b double")
+    filled, rounds = chained_regression_fill(df, "id", ["a", "b"], ["x"], max_rounds=50)
+    assert rounds < 50
+    assert all(abs(r["a"] - 2 * r["x"]) < 0.5 for r in filled.collect())
