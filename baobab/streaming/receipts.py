@@ -75,7 +75,8 @@ class ReceiptStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         seen = self._read("rows", before=batch_id)
-        parsed = parse_sales_flagged(batch, self.reference).dropDuplicates(list(KEY))
+        # Dealt by key first, whole rows move once: both searches for copies stay inside a task.
+        parsed = parse_sales_flagged(batch.repartition(*KEY).dropDuplicates(), self.reference).dropDuplicates(list(KEY))
         if seen is not None:
             # Copies have the same export time, so only kept rows from the batch's time span can repeat.
             first, last = batch.agg(F.min("exported_at"), F.max("exported_at")).first()

@@ -1,6 +1,6 @@
 import pytest
 
-from baobab.operators.cleaning import clean_sales_flagged
+from baobab.operators.cleaning import clean_sales_flagged, drop_repeats
 from baobab.plans import receipts as jobs
 from baobab.plans import receipts_sql as sql
 from baobab.streaming.receipts import start_receipt_stream
@@ -146,3 +146,12 @@ def test_all_landed_files_can_form_one_batch(spark, tmp_path):
         )
         query.awaitTermination()
     assert len(state._commits()) == 3 and state.clean_table().count() == 20
+
+
+def test_only_repeated_rows_are_compared_whole(spark):
+    rows = [(i % 90, None if i % 3 else "a", -0.0 if i < 90 else 0.0) for i in range(100)]
+    df = spark.createDataFrame(rows, "a int, b string, c double")
+    once = drop_repeats(df)
+    assert sorted(map(repr, once.select("a", "b").collect())) == sorted(map(repr, df.dropDuplicates().select("a", "b").collect()))
+    moved = once._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in moved and "LeftAnti" in moved
