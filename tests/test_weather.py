@@ -73,3 +73,17 @@ def test_days_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
     cleaned = jobs.clean_series(days.where("day(obs_date) != 10"))
     assert cleaned.rdd.getNumPartitions() == 6
     assert cleaned.where("temp_missing AND temp_c = 20 AND day(obs_date) = 10").count() == 20 and cleaned.count() == 600
+
+
+def test_copies_of_readings_are_looked_for_in_bounded_tasks(spark, monkeypatch, tmp_path):
+    from pyspark.sql import functions as F
+
+    from baobab import session
+    from baobab.sources.tables import weather_daily
+
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    days = spark.range(600).selectExpr("id % 20 AS station_id", "string(date_add(DATE'2024-01-01', int(id / 20))) AS obs_date", "20D AS temp_c")
+    days.union(days.where("station_id = 3")).coalesce(1).write.parquet(f"{tmp_path}/weather_daily.parquet")
+    found = weather_daily(spark, str(tmp_path))
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 600 and len(tasks) == 7
