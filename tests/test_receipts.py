@@ -155,3 +155,15 @@ def test_only_repeated_rows_are_compared_whole(spark):
     assert sorted(map(repr, once.select("a", "b").collect())) == sorted(map(repr, df.dropDuplicates().select("a", "b").collect()))
     moved = once._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in moved and "LeftAnti" in moved
+
+
+def test_digests_are_counted_in_bounded_tasks(spark, monkeypatch):
+    from baobab import session
+    from baobab.operators import cleaning
+
+    counted = []
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    monkeypatch.setattr(cleaning, "cut_lineage", lambda df: counted.append(df) or df)
+    once = drop_repeats(spark.range(1000).selectExpr("id % 990 AS txn_id").coalesce(1))
+    assert once.count() == 990
+    assert counted[0].rdd.getNumPartitions() == 10
