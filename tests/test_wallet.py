@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from baobab.plans import wallet as jobs
 from baobab.plans import wallet_sql as sql
@@ -163,3 +164,22 @@ def test_silhouette_parts_meet_once(spark):
     size = member.sum(0)
     means = np.where(member, d @ member / np.maximum(size - 1, 1), np.inf).min(1), np.where(member, np.inf, d @ member / size).min(1)
     np.testing.assert_allclose(got, np.where(size[labels] > 1, (means[1] - means[0]) / np.maximum(*means), 0), atol=1e-9)
+
+
+def test_choice_of_k_reads_the_accounts_once_for_all_k(spark, monkeypatch):
+    draw, read = np.random.default_rng(4), spark.sparkContext.accumulator(0)
+    values = np.exp(draw.normal(0, 0.05, (240, 6)) + np.repeat([[0.0] * 6, [3.0] * 6, [0.0, 3.0] * 3], 80, axis=0))
+    columns = ["tx_per_month", "mean_amount_fcfa", "share_received", "share_merchant", "tenure_months", "age"]
+    rows = spark.createDataFrame([(f"a{i}", "s", *map(float, v)) for i, v in enumerate(values)], ["account_id", "true_segment", *columns])
+
+    def seen(age):
+        read.add(1)
+        return age
+
+    monkeypatch.setattr(jobs, "wallet_accounts", lambda *_: rows.withColumn("age", F.udf(seen, "double")("age")))
+    found = jobs.choose_k(spark, "").toPandas().set_index("k")
+    assert read.value <= 3 * len(values)  # once for the mean and spread, once for all fits
+    assert list(found.index) == list(range(2, 9)) and found["best"].idxmax() == 3 and found["inertia"].is_monotonic_decreasing
+    x = np.column_stack([np.log(values[:, :2]), values[:, 2:]])
+    z = ((x - x.mean(0)) / x.std(0)).reshape(3, 80, 6)
+    assert found.loc[3, "inertia"] == pytest.approx(((z - z.mean(1, keepdims=True)) ** 2).sum(), rel=1e-9)
